@@ -1,7 +1,9 @@
 """Generic table operators: consecutive ids, running sums, slices, insert-ignore.
 
 Consecutive numbering is done without a window over the whole table (which
-would run in one task): rows are range-partitioned on the order, each row
+would run in one task): rows are range-partitioned on the order into an
+explicit number of partitions (so adaptive execution keeps them as they are
+and every use of the partitioning sees the same ranges), each row
 gets its position inside its partition from ``monotonically_increasing_id``
 (partition index in the upper bits, position in the lower 33 bits), and a
 broadcast table of per-partition offsets (one row per partition, so its size
@@ -20,13 +22,17 @@ def _order_columns(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
+def _range_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def consecutive_ids(df: DataFrame, order_by: list[str | Column], name: str = "id", start: int = 1) -> DataFrame:
     """Number rows ``start, start+1, ...`` in the given order, with no gaps.
 
     Rows that tie on the order get distinct ids in an unspecified order.
     """
     order = _order_columns(order_by)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(_range_partitions(df), *order).sortWithinPartitions(*order)
     mono = F.monotonically_increasing_id()
     tagged = ranged.withColumn("_mono", mono).withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
@@ -54,7 +60,7 @@ def preceding_sums(
     totals (bounded by the partition count) gives the global sum.
     """
     order = _order_columns(order_by)
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(_range_partitions(df), *order).withColumn("_part", F.spark_partition_id())
     group_cols = ["_part"] + ([partition_by] if partition_by else [])
     inside = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))

@@ -163,23 +163,26 @@ def usable_split_rows(spark: SparkSession, source: str, as_of=None, test_year=No
 
 
 @functools.lru_cache(maxsize=8)
-def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=None, parallelism: int = 8):
-    """Grid search of a tree or forest; memoized per session and source."""
+def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=None, parallelism: int = 16, grid=None):
+    """Grid search of a tree or forest; memoized per session and source.
+
+    ``grid`` (a tuple of (parameter, values) pairs) replaces the default grid.
+    """
     rows = usable_split_rows(spark, source, as_of, test_year)
     weighted = kind == "tree"
-    data, encoder, names = mops.prepare_training(rows, weighted=weighted)
+    path = run_dir(spark, f"{kind}-model")
+    data, encoder, names = mops.prepare_training(rows, weighted=weighted, stage_dir=f"{path}/training")
     if kind == "tree":
-        settings = mops.grid_settings(mops.TREE_GRID)
+        settings = mops.grid_settings(dict(grid) if grid else mops.TREE_GRID)
         est = mops.sampled_tree(weighted=True)
         maps, index = mops.tree_param_maps(est, settings)
     else:
-        settings = mops.grid_settings(mops.FOREST_GRID)
+        settings = mops.grid_settings(dict(grid) if grid else mops.FOREST_GRID)
         est = mops.forest_estimator()
         maps, index = mops.forest_param_maps(est, settings)
     scores = mops.cross_validate(data, est, maps, parallelism)
     setting, best = mops.best_setting(settings, scores, index)
     model = mops.refit(data, est, maps[best])
-    path = run_dir(spark, f"{kind}-model")
     model.write().overwrite().save(f"{path}/model")
     mops.record_setting(spark, path, setting, scores[best])
     return {
