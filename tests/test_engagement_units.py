@@ -11,7 +11,7 @@ from hustings.operators import loaders
 
 
 def _raw_tables(spark, posts, elections=None, candidates=None, candidacies=None, aliases=None):
-    elections = elections or [(2017, "11/06/2017", "NEW", "chômage", "vélo", "a_c")]
+    elections = elections or [(2017, "11/06/2017", "NEW", "chômage", "vélo", "z_z")]
     candidates = candidates or [
         (1, "Zoé", "Testé", "F", "29/02/1980", "1000000000000000001", "ztest", "1", "01/05/2015"),
         (2, "Léo", "Sans", "M", "01/01/1970", None, None, None, None),
@@ -87,13 +87,13 @@ def test_january_election_windows_cross_new_year(spark):
 
 
 def test_concern_matching_is_case_insensitive_accent_sensitive_with_wildcards(spark):
-    texts = ["Le CHÔMAGE baisse", "chomage sans accent", "antichômage", "abc", "axc", "ac"]
+    texts = ["Le CHÔMAGE baisse", "chomage sans accent", "antichômage", "zxz", "zz"]
     posts = [(ACC, _ts(5, 1), t, 0, 0) for t in texts]
     row = eng.engagement_features(*_raw_tables(spark, posts)).where("id_candidat = 1").first()
     assert row["nb_tweets_1st_concern"] == 2
     assert row["nb_tweets_2nd_concern"] == 0
-    # 'a_c' matches any one character between a and c.
-    assert row["nb_tweets_3rd_concern"] == 2
+    # 'z_z' matches any one character between two z.
+    assert row["nb_tweets_3rd_concern"] == 1
 
 
 def test_no_account_and_repeated_candidacies(spark):
