@@ -136,15 +136,47 @@ def party_engagement_summary(features: DataFrame) -> DataFrame:
     )
 
 
-def district_engagement_rank(profile: DataFrame, engagement: DataFrame) -> DataFrame:
-    """Candidates ranked by last-week likes within each district and election, beside who won."""
+def _district_candidates(profile: DataFrame, engagement: DataFrame) -> DataFrame:
     per_candidate = profile.groupBy("annee_election", "code_circonscription", "id_candidat").agg(
         F.bool_or(F.coalesce(F.col("resultat_election"), F.lit(False))).alias("is_winner")
     )
     likes = engagement.select("id_candidat", "annee_election", "sum_likes_last_week")
-    joined = per_candidate.join(likes, ["id_candidat", "annee_election"], "left").withColumn(
+    return per_candidate.join(likes, ["id_candidat", "annee_election"], "left").withColumn(
         "sum_likes_last_week", F.coalesce(F.col("sum_likes_last_week"), F.lit(0).cast("bigint"))
     )
+
+
+def district_like_share(profile: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Each candidate's share of its district's last-week likes, beside who won.
+
+    A district's total comes from a grouped aggregate joined back on the
+    district key (one row per district and election), not from a window.
+    """
+    rows = _district_candidates(profile, engagement)
+    totals = rows.groupBy(
+        F.col("annee_election").alias("_y"), F.col("code_circonscription").alias("_d")
+    ).agg(F.sum("sum_likes_last_week").alias("district_likes"), F.count(F.lit(1)).alias("candidates"))
+    # A missing district code is one district of its own, as in the grouping.
+    joined = rows.join(
+        totals,
+        rows["annee_election"].eqNullSafe(totals["_y"]) & rows["code_circonscription"].eqNullSafe(totals["_d"]),
+        "inner",
+    )
+    share = F.coalesce(F.try_divide(F.col("sum_likes_last_week").cast("double"), F.col("district_likes").cast("double")), F.lit(0.0))
+    return joined.select(
+        "annee_election", "code_circonscription", "id_candidat", "sum_likes_last_week",
+        F.col("district_likes").cast("bigint").alias("district_likes"), share.alias("like_share"),
+        F.col("candidates").cast("bigint").alias("candidates"), "is_winner",
+    )
+
+
+def district_engagement_rank(profile: DataFrame, engagement: DataFrame) -> DataFrame:
+    """Candidates ranked by last-week likes within each district and election, beside who won.
+
+    The window runs per district and election, whose size is bounded by the
+    candidates on one ballot.
+    """
+    joined = _district_candidates(profile, engagement)
     w = Window.partitionBy("annee_election", "code_circonscription").orderBy(F.desc("sum_likes_last_week"), "id_candidat")
     return joined.select(
         "annee_election", "code_circonscription", "id_candidat", "sum_likes_last_week",

@@ -93,11 +93,13 @@ def write_archive_store(rows: DataFrame, path: str, mode: str = "overwrite") ->
     """Store merged archive rows as parquet, one folder per election year and account.
 
     With dynamic partition overwrite only the (year, account) folders present
-    in ``rows`` are replaced, so untouched archives keep their files.
+    in ``rows`` are replaced, so untouched archives keep their files.  Rows
+    are rebalanced by archive, so a very large archive is split over several
+    tasks while small ones share tasks.
     """
     (
         rows.select(*schemas.MERGED_POST_COLUMNS)
-        .repartition("year", "id_twitter")
+        .hint("rebalance", "year", "id_twitter")
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year", "id_twitter")

@@ -67,14 +67,23 @@ def party_engagement_summary(spark: SparkSession, source: str) -> DataFrame:
     return pops.party_engagement_summary(feature_table(spark, source))
 
 
-def district_engagement_rank(spark: SparkSession, source: str) -> DataFrame:
-    """Candidates ranked by last-week likes within their district and election."""
+def _district_inputs(spark: SparkSession, source: str):
     c, cy, a, e, archived = inputs.model_tables(spark, source)
     matching = cy.join(F.broadcast(a.select("nom_annee_election").where(F.col("nom_annee_election").isNotNull())),
                        "nom_annee_election", "left_semi")
     matching = matching.join(F.broadcast(e.select(F.col("annee").alias("annee_election"))), "annee_election", "left_semi")
     matching = matching.join(c.select(F.col("id").alias("id_candidat")), "id_candidat", "left_semi")
-    return pops.district_engagement_rank(matching, eng.engagement_features(c, cy, a, e, archived))
+    return matching, eng.engagement_features(c, cy, a, e, archived)
+
+
+def district_engagement_rank(spark: SparkSession, source: str) -> DataFrame:
+    """Candidates ranked by last-week likes within their district and election."""
+    return pops.district_engagement_rank(*_district_inputs(spark, source))
+
+
+def district_like_share(spark: SparkSession, source: str) -> DataFrame:
+    """Each candidate's share of its district's last-week likes, beside who won."""
+    return pops.district_like_share(*_district_inputs(spark, source))
 
 
 def missingness_matrix(spark: SparkSession, source: str, test_year: int | None = None) -> DataFrame:
@@ -163,14 +172,17 @@ def usable_split_rows(spark: SparkSession, source: str, as_of=None, test_year=No
 
 
 @functools.lru_cache(maxsize=8)
-def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=None, parallelism: int = 16, grid=None):
+def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=None, parallelism: int = 16,
+            grid=None, output: str | None = None):
     """Grid search of a tree or forest; memoized per session and source.
 
     ``grid`` (a tuple of (parameter, values) pairs) replaces the default grid.
+    The fitted model, the chosen setting and the staged training set are
+    kept under ``output`` (by default a new folder below the shared folder).
     """
     rows = usable_split_rows(spark, source, as_of, test_year)
     weighted = kind == "tree"
-    path = run_dir(spark, f"{kind}-model")
+    path = output or run_dir(spark, f"{kind}-model")
     data, encoder, names = mops.prepare_training(rows, weighted=weighted, stage_dir=f"{path}/training")
     if kind == "tree":
         settings = mops.grid_settings(dict(grid) if grid else mops.TREE_GRID)
@@ -208,14 +220,32 @@ def _scored(spark, source, kind):
     return s, mops.score_rows(s["model"], s["encoder"], s["rows"])
 
 
-def train_evaluate_tree(spark: SparkSession, source: str) -> DataFrame:
-    """Metrics of the best class-weighted tree on the training and held-out years."""
+def train_evaluate_tree(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Metrics of the best class-weighted tree on the training and held-out years.
+
+    The model is saved under ``<output>/model`` and the chosen setting under
+    ``<output>/setting``.
+    """
+    if output:
+        s = _search(spark, source, "tree", output=output)
+        return mops.classification_metrics(mops.score_rows(s["model"], s["encoder"], s["rows"])).select(
+            "split", "accuracy", "f1", "precision", "recall"
+        )
     _, scored = _scored(spark, source, "tree")
     return mops.classification_metrics(scored).select("split", "accuracy", "f1", "precision", "recall")
 
 
-def train_evaluate_forest(spark: SparkSession, source: str) -> DataFrame:
-    """Metrics of the best unweighted forest on the training and held-out years."""
+def train_evaluate_forest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Metrics of the best unweighted forest on the training and held-out years.
+
+    The model is saved under ``<output>/model`` and the chosen setting under
+    ``<output>/setting``.
+    """
+    if output:
+        s = _search(spark, source, "forest", output=output)
+        return mops.classification_metrics(mops.score_rows(s["model"], s["encoder"], s["rows"])).select(
+            "split", "accuracy", "f1", "precision", "recall"
+        )
     _, scored = _scored(spark, source, "forest")
     return mops.classification_metrics(scored).select("split", "accuracy", "f1", "precision", "recall")
 

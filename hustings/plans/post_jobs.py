@@ -19,11 +19,16 @@ def post_table(spark: SparkSession, source: str) -> DataFrame:
 
 
 def write_post_table(posts: DataFrame, path: str) -> None:
-    """Write the post table as parquet partitioned by publication year."""
+    """Write the post table as parquet partitioned by publication year.
+
+    Rows are rebalanced by year: adaptive execution splits a year's rows into
+    tasks of the advisory size, so a large year is written by many tasks and
+    each task writes few files.
+    """
     (
         posts.withColumn("publication_year", F.year("publication_date"))
-        .repartition("publication_year")
-        .sortWithinPartitions("tweet_id")
+        .hint("rebalance", "publication_year")
+        .sortWithinPartitions("publication_year", "tweet_id")
         .write.mode("overwrite")
         .partitionBy("publication_year")
         .parquet(path)
