@@ -217,3 +217,23 @@ def candidate_posts_tags(candidates: DataFrame, archived: DataFrame) -> DataFram
         "id", "id_twitter", F.lit(None).cast("bigint").alias("tweet_id"), F.lit(None).cast("string").alias("tag")
     )
     return matched.unionByName(gaps)
+
+
+def project_raw_posts(raw: DataFrame) -> DataFrame:
+    """API post objects in the archive layout: the stored fields, with id and time as text.
+
+    The API returns ``id`` as text already and ``created_at`` as an instant;
+    the archive keeps the id as text and the time as ISO text with its UTC
+    offset, so archives written from it read back with the post schema.
+    """
+    fields = [f.name for f in schemas.POST.fields]
+    cols = []
+    for name in fields:
+        if name == "id":
+            cols.append(F.col("id").cast("string").alias("id"))
+        elif name == "created_at":
+            utc = F.to_utc_timestamp(F.col("created_at"), F.current_timezone())
+            cols.append(F.date_format(utc, "yyyy-MM-dd HH:mm:ss'+00:00'").alias("created_at"))
+        elif name in raw.columns:
+            cols.append(F.col(name))
+    return raw.select(*cols)

@@ -87,3 +87,16 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
 
 def scalar_row(**columns: Column) -> list[Column]:
     return [c.alias(n) for n, c in columns.items()]
+
+
+def conform_columns(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
+    """Rename columns, add the schema's absent columns as typed nulls, and keep the schema's order.
+
+    Columns outside the schema are dropped; present ones are cast to the
+    schema's type.
+    """
+    renamed = df.withColumnsRenamed(renames or {})
+    present = set(renamed.columns)
+    return renamed.select(*[
+        (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields
+    ])

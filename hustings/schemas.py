@@ -1,7 +1,7 @@
 """Schemas of the raw tables, the typed tables and the feature table.
 
-Column names are French because they are the published contract of the
-feature table (``sortant`` incumbent, ``dissident`` runs against their own
+Column names are French because they are the names the exported feature
+table and the models use (``sortant`` incumbent, ``dissident`` runs against their own
 party, ``date_premier_tour`` first-round date, ``preoccupationN`` the Nth
 voter concern, ``circonscription`` district).
 """

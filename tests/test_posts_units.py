@@ -48,3 +48,33 @@ def test_post_table_keeps_one_row_per_id_with_max_counters(spark):
     assert posts[10]["like_counts"] == 5 and posts[10]["tags"] == ["A"]
     assert posts[10]["publication_date"] == dt.date(2017, 6, 1)
     assert posts[11]["tags"] == [] and posts[11]["label"] is None
+
+
+def test_project_raw_posts_keeps_text_id_and_utc_time(spark):
+    df = _rows(spark, [("123", "a", ["X"], 1)]).drop("archive")
+    out = ops.project_raw_posts(df).first()
+    assert out["id"] == "123" and out["created_at"] == "2017-06-01 23:30:00+00:00"
+    assert out["entities"]["hashtags"][0]["tag"] == "X"
+
+
+def test_conform_columns(spark):
+    from pyspark.sql import types as T
+
+    from hustings.operators.relational import conform_columns
+
+    df = spark.createDataFrame([(1, "x", 9)], "a int, b string, extra int")
+    schema = T.StructType([T.StructField("a", T.LongType()), T.StructField("bb", T.StringType()), T.StructField("c", T.DoubleType())])
+    out = conform_columns(df, schema, {"b": "bb"})
+    assert out.columns == ["a", "bb", "c"] and tuple(out.first()) == (1, "x", None)
+    assert out.schema["a"].dataType == T.LongType()
+
+
+def test_list_archive_files(spark, tmp_path):
+    from hustings.operators.collection import archive_manifest
+    from hustings.sources.archives import list_archive_files
+
+    (tmp_path / "1__u__N__P__2017.json").write_text("[]")
+    (tmp_path / "1__u__N__P__2017.json.bak").write_text("[]")
+    listing = list_archive_files(spark, str(tmp_path))
+    rows = archive_manifest(listing).collect()
+    assert [(r["file_name"], r["is_empty"]) for r in rows] == [("1__u__N__P__2017.json", True)]
