@@ -111,10 +111,28 @@ def read_archive_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.MERGED_POSTS).parquet(path).select(*schemas.MERGED_POST_COLUMNS)
 
 
+def write_archive_table(rows: DataFrame, path: str) -> None:
+    """Store merged archive rows as one table partitioned by election year.
+
+    Within a year the rows are clustered by account, so one archive's rows
+    are contiguous; a year's rows are rebalanced over tasks of the advisory
+    size.  This is the layout for whole-table rewrites, with far fewer files
+    than one folder per archive.
+    """
+    (
+        rows.select(*schemas.MERGED_POST_COLUMNS)
+        .hint("rebalance", "year")
+        .sortWithinPartitions("year", "id_twitter", "tweet_id")
+        .write.mode("overwrite")
+        .partitionBy("year")
+        .parquet(path)
+    )
+
+
 def merge_archive(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Merge every landed post into the stored archives and rewrite the archive table."""
     output = output or run_dir(spark, "merged-archive")
-    write_archive_store(ops.merge_archive(inputs.archived(spark, source), inputs.pages(spark, source)), output)
+    write_archive_table(ops.merge_archive(inputs.archived(spark, source), inputs.pages(spark, source)), output)
     return read_archive_store(spark, output)
 
 
