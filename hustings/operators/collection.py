@@ -10,7 +10,7 @@ starts one second after it, otherwise the whole window is fetched again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
@@ -18,7 +18,7 @@ from ..functions.dates import collection_window, truncate_to_second, utc_date
 from ..functions.parsing import digits_to_long
 from .dimensions import per_election
 from .posts import archive_year, page_posts
-from .relational import slice_rows
+from .relational import preceding_sums, slice_rows
 
 # Archives with at least this many stored rows reached the collector's target.
 POST_TARGET = 3100
@@ -254,15 +254,19 @@ def fetch_runs(pages: DataFrame) -> DataFrame:
     """Pages numbered into collection runs per (id_twitter, year).
 
     A page numbered 1 starts a run holding it and the following pages
-    numbered above 1; a page landed twice counts once.  The window is over
-    page metadata only, and an archive's pages are bounded by what one
-    account's timeline can return.
+    numbered above 1; a page landed twice counts once.  The run number is
+    the running count of first pages in fetch order, computed over range
+    partitions of page metadata (no window holds one archive's pages), and
+    a run's start is the earliest fetch among its pages.
     """
     meta = pages.select("id_twitter", "year", "page", "fetched_at").distinct()
-    w = Window.partitionBy("id_twitter", "year").orderBy("fetched_at", "page").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = meta.withColumn("run", F.sum((F.col("page") == 1).cast("int")).over(w))
-    run_start = Window.partitionBy("id_twitter", "year", "run")
-    return numbered.withColumn("run_started", F.min("fetched_at").over(run_start))
+    meta = meta.withColumn("_pair", F.struct("id_twitter", "year")).withColumn(
+        "_first", (F.col("page") == 1).cast("bigint")
+    )
+    counted = preceding_sums(meta, [F.col("_pair"), F.col("fetched_at"), F.col("page")], "_first", "_before", "_pair")
+    numbered = counted.withColumn("run", F.col("_before") + F.col("_first")).drop("_before", "_first", "_pair")
+    starts = numbered.groupBy("id_twitter", "year", "run").agg(F.min("fetched_at").alias("run_started"))
+    return numbered.join(starts, ["id_twitter", "year", "run"], "inner")
 
 
 def replay_fetch_runs(archived: DataFrame, pages: DataFrame, elections: DataFrame) -> DataFrame:
@@ -272,8 +276,9 @@ def replay_fetch_runs(archived: DataFrame, pages: DataFrame, elections: DataFram
     a kept post dated after the current mark moves the mark to it.  So each
     run only needs M, its newest post dated up to the window end: the run
     keeps posts iff M >= start, and then the mark becomes trunc(M).  The
-    recurrence over a pair's runs (a handful per archive) is folded with
-    ``aggregate`` on the run summaries; posts are then filtered in parallel.
+    recurrence over a pair's runs is folded with ``aggregate`` on the run
+    summaries, one small struct per collection run of the archive; posts are
+    then filtered in parallel.
     """
     stored = stored_state(archived)
     windows = collection_windows(elections).withColumnRenamed("annee", "year")

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
@@ -106,3 +108,47 @@ def test_archive_manifest_parts(spark):
     a = rows["123__ztest__Le Test__Zoé__2017.json"]
     assert (a["id_twitter"], a["username"], a["nom"], a["prenom"], a["annee"], a["is_empty"]) == (123, "ztest", "Le Test", "Zoé", 2017, True)
     assert rows["456____Nom__Prénom__2012.json"]["username"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_replay_on_the_given_tables_matches_brute_force(spark, scale):
+    from collections import defaultdict
+
+    from hustings.plans import collection_jobs as cj
+    from hustings.plans import inputs
+
+    from .helpers import sf_dir
+
+    source = sf_dir(scale)
+    windows = {r["annee"]: (r["window_start"], r["window_end"]) for r in ops.collection_windows(inputs.elections(spark, source)).collect()}
+    stored = defaultdict(dict)
+    for r in ops.stored_state(inputs.archived(spark, source)).collect():
+        stored[(r["id_twitter"], r["year"])][r["tweet_id"]] = ("stored", r["created_at"])
+    pages = defaultdict(list)
+    for r in inputs.pages(spark, source).collect():
+        pages[(r["id_twitter"], r["year"])].append(r)
+    expected = {}
+    for pair in set(stored) | set(pages):
+        state = dict(stored.get(pair, {}))
+        if pair[1] in windows:
+            start, end = windows[pair[1]]
+            seen, runs = set(), []
+            for page in sorted(pages.get(pair, []), key=lambda p: (p["fetched_at"], p["page"])):
+                if (page["page"], page["fetched_at"]) in seen:
+                    continue
+                seen.add((page["page"], page["fetched_at"]))
+                if page["page"] == 1 or not runs:
+                    runs.append([])
+                runs[-1].append(page)
+            for run in runs:
+                times = [t for _, t in state.values()]
+                mark = max(times).replace(microsecond=0) if times else None
+                begin = mark + dt.timedelta(seconds=1) if mark and start < mark < end else start
+                for page in run:
+                    for post in page["data"] or []:
+                        if begin <= post["created_at"] <= end and post["id"].isdigit():
+                            state[int(post["id"])] = ("landed", post["created_at"])
+        for tid, (origin, _) in state.items():
+            expected[(pair[0], pair[1], tid)] = origin
+    got = {(r["id_twitter"], r["year"], r["tweet_id"]): r["origin"] for r in cj.replay_fetch_runs(spark, source).collect()}
+    assert got == expected
