@@ -69,6 +69,10 @@ def build_session(
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if _is_local(spark) and not cluster:
+        # One machine lists folders faster itself than through a listing job;
+        # on a cluster file system the distributed listing stays on.
+        spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
     return spark
 
 
