@@ -172,3 +172,9 @@ def stratified_folds(train: DataFrame, k: int = 5, order_by: list[str] = ("id_ca
     return numbered.join(F.broadcast(first), "_label", "inner").drop("_label").withColumn(
         "fold", F.pmod(F.col("_rank") - F.col("_first"), F.lit(k)).cast("int")
     ).drop("_rank", "_first")
+
+
+def select_features_label(rows: DataFrame, label: str = LABEL) -> DataFrame:
+    """The model inputs sorted by name, followed by the label as 0/1, in one frame."""
+    features = sorted(c for c in rows.columns if c not in (label, "split"))
+    return rows.select(*features, F.col(label).cast("int").alias(label))

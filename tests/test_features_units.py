@@ -65,3 +65,9 @@ def test_class_weights_balance(spark):
     rows = spark.createDataFrame([("train", 1)] * 3 + [("train", 0)] * 9 + [("test", 1)], "split string, resultat_election int")
     w = {r["label"]: (r["rows"], r["weight"]) for r in fops.balanced_class_weights(rows).collect()}
     assert w[1][0] * w[1][1] == w[0][0] * w[0][1] == 6.0
+
+
+def test_select_features_label(spark):
+    df = spark.createDataFrame([("train", 1, "F", True)], "split string, zeta int, alpha string, resultat_election boolean")
+    out = fops.select_features_label(df)
+    assert out.columns == ["alpha", "zeta", "resultat_election"] and out.first()["resultat_election"] == 1
