@@ -12,8 +12,20 @@ from ..session import run_dir
 from ..streaming import ingest
 from . import inputs
 
-# The landed pages of a source folder, as the stream's file filter.
-PAGES_GLOB = "pages_api.parquet"
+PAGES_TABLE = "pages_api.parquet"
+
+
+def page_landing(source: str) -> tuple[str, str]:
+    """(folder, file filter) to stream the landed pages of a source folder from.
+
+    The pages table is either a dataset folder (stream its parquet files) or
+    a single parquet file in the source folder (stream the folder, filtered
+    to that file name).
+    """
+    path = f"{source.rstrip('/')}/{PAGES_TABLE}"
+    if "://" in path or os.path.isdir(path):
+        return path, "*.parquet"
+    return source, PAGES_TABLE
 
 
 def _run(query) -> None:
@@ -34,8 +46,9 @@ def stream_ingest(spark: SparkSession, source: str, target: str | None = None, c
     checkpoint = checkpoint or f"{base}/checkpoint"
     elections = inputs.elections(spark, source)
     ingest.initialize_target(cops.stored_state(inputs.archived(spark, source)), target)
+    landing, glob = page_landing(source)
     for _ in range(2):
-        _run(ingest.start_ingest(spark, source, target, checkpoint, elections, glob=PAGES_GLOB))
+        _run(ingest.start_ingest(spark, landing, target, checkpoint, elections, glob=glob))
     return ingest.read_target(spark, target)
 
 
@@ -44,8 +57,9 @@ def stream_daily_post_counts(spark: SparkSession, source: str, result: str | Non
     base = run_dir(spark, "stream-daily-counts")
     result = result or f"{base}/counts"
     checkpoint = checkpoint or f"{base}/checkpoint"
+    landing, glob = page_landing(source)
     for _ in range(2):
-        _run(ingest.start_daily_post_counts(spark, source, result, checkpoint, glob=PAGES_GLOB))
+        _run(ingest.start_daily_post_counts(spark, landing, result, checkpoint, glob=glob))
     if "://" not in result and not os.path.exists(result):
         return spark.createDataFrame([], "id_twitter bigint, day date, posts bigint")
     return ingest.read_daily_post_counts(spark, result)
@@ -67,8 +81,9 @@ def stream_engagement_features(spark: SparkSession, source: str) -> DataFrame:
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         versions.append(ingest.refresh_account_stats(spark, target, stats, rows, elections, len(versions)))
 
+    landing, glob = page_landing(source)
     for _ in range(2):
-        _run(ingest.start_ingest(spark, source, target, checkpoint, elections, glob=PAGES_GLOB, on_batch=on_batch))
+        _run(ingest.start_ingest(spark, landing, target, checkpoint, elections, glob=glob, on_batch=on_batch))
     current = spark.read.parquet(versions[-1])
     anchors = eng.candidacy_anchors(candidates, candidacies, elections, aliases)
     return eng.attach_stats(anchors, eng.candidate_scope_stats(candidates, current), eng.ENGAGEMENT_LEADING)

@@ -37,3 +37,17 @@ def test_retried_batch_is_harmless(spark):
     for _ in range(2):
         ingest.append_new_posts(pages, target, elections).write.mode("append").partitionBy("year").parquet(target)
     assert_same_rows(ingest.read_target(spark, target), source, reference_sql("stream_ingest"))
+
+
+def test_pages_stored_as_a_dataset_folder(spark):
+    import shutil
+
+    from hustings.plans import stream_jobs
+
+    source = sf_dir("sf0.001")
+    copy = run_dir(spark, "stream-folder-layout")
+    for name in ("tweets_archives", "contexte_elections"):
+        shutil.copy(f"{source}/{name}.parquet", f"{copy}/{name}.parquet")
+    spark.read.parquet(f"{source}/pages_api.parquet").write.mode("overwrite").parquet(f"{copy}/pages_api.parquet")
+    assert stream_jobs.page_landing(copy)[1] == "*.parquet"
+    assert_same_rows(stream_jobs.stream_ingest(spark, copy), source, reference_sql("stream_ingest"))
