@@ -244,9 +244,15 @@ def incremental_ingest_from_state(stored: DataFrame, pages: DataFrame, elections
     return _pick(base.unionByName(kept), [F.col("_landed"), F.col("_fetched")])
 
 
-def changed_pairs(merged: DataFrame) -> DataFrame:
-    """(id_twitter, year) pairs that received a landed post."""
-    return merged.where(F.col("origin") == "landed").select("id_twitter", "year").distinct()
+def changed_pairs(state: DataFrame, pages: DataFrame, elections: DataFrame) -> DataFrame:
+    """(id_twitter, year) archives that a refresh changes.
+
+    An archive changes when a kept landed post is absent from the state or
+    differs from the stored copy; re-landing identical posts changes nothing.
+    """
+    keys = ["id_twitter", "year", "tweet_id", *_origin_payload()]
+    kept = new_landed_posts(state, pages, elections).select(*keys)
+    return kept.join(state.select(*keys), keys, "left_anti").select("id_twitter", "year").distinct()
 
 
 # ------------------------------------------------------------------ replay

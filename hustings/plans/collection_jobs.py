@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from .. import schemas
 from ..operators import collection as ops
@@ -136,22 +137,36 @@ def merge_archive(spark: SparkSession, source: str, output: str | None = None) -
     return read_archive_store(spark, output)
 
 
+def _existing_store(spark: SparkSession, path: str) -> DataFrame | None:
+    """The archive store at ``path``, or None when the folder holds no table files yet."""
+    try:
+        store = read_archive_store(spark, path)
+    except AnalysisException:
+        return None
+    return store if store.inputFiles() else None
+
+
 def incremental_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """One collection refresh, written per account and election.
+    """One collection refresh of the archive store at ``output``, one folder per account and election.
 
-    The stored archives are first written to the store; the refresh then
-    rewrites only the archives that received new posts, leaving the others
-    untouched.
+    Without a store, the stored archives of the source and the refresh are
+    written in one pass.  With one, the store is the state: only archives
+    that gain new or changed posts are rewritten (dynamic partition
+    overwrite), so the others keep their files.
     """
     output = output or run_dir(spark, "archive-store")
-    archived, pages, elections = inputs.archived(spark, source), inputs.pages(spark, source), inputs.elections(spark, source)
-    write_archive_store(ops.stored_state(archived), output)
-    store = read_archive_store(spark, output)
+    pages, elections = inputs.pages(spark, source), inputs.elections(spark, source)
+    store = _existing_store(spark, output)
+    if store is None:
+        write_archive_store(ops.incremental_ingest(inputs.archived(spark, source), pages, elections), output)
+        return read_archive_store(spark, output)
     merged = ops.incremental_ingest_from_state(store, pages, elections)
-    touched = merged.join(ops.changed_pairs(merged), ["id_twitter", "year"], "left_semi")
+    touched = merged.join(ops.changed_pairs(store, pages, elections), ["id_twitter", "year"], "left_semi")
     staged = run_dir(spark, "archive-refresh")
     touched.write.mode("overwrite").parquet(staged)
-    write_archive_store(spark.read.parquet(staged), output, mode="overwrite")
+    rows = spark.read.schema(schemas.MERGED_POSTS).parquet(staged)
+    if not rows.isEmpty():
+        write_archive_store(rows, output, mode="overwrite")
     return read_archive_store(spark, output)
 
 

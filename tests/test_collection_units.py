@@ -152,3 +152,32 @@ def test_replay_on_the_given_tables_matches_brute_force(spark, scale):
             expected[(pair[0], pair[1], tid)] = origin
     got = {(r["id_twitter"], r["year"], r["tweet_id"]): r["origin"] for r in cj.replay_fetch_runs(spark, source).collect()}
     assert got == expected
+
+
+def test_second_refresh_leaves_unchanged_archives_untouched(spark):
+    import os
+
+    from hustings.plans import collection_jobs as cj
+    from hustings.plans.reference_sql import reference_sql
+    from hustings.session import run_dir
+
+    from .helpers import assert_same_rows, sf_dir
+
+    source = sf_dir("sf0.001")
+    store = run_dir(spark, "store-test")
+    first = cj.incremental_ingest(spark, source, store)
+    assert_same_rows(first, source, reference_sql("incremental_ingest"))
+
+    def files():
+        out = {}
+        for root, _, names in os.walk(store):
+            for n in names:
+                if n.endswith(".parquet"):
+                    path = os.path.join(root, n)
+                    out[path] = os.stat(path).st_mtime_ns
+        return out
+
+    before = files()
+    second = cj.incremental_ingest(spark, source, store)
+    assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+    assert files() == before
