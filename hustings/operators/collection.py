@@ -392,11 +392,6 @@ def collection_summary(
     """Totals of a collection run in one row; the post target is a flag, not a limit."""
     key = F.lit(0).alias("_k")
     accounts = candidates.where(F.col("id_twitter").isNotNull()).agg(key, F.count_distinct("id_twitter").alias("accounts"))
-    page_totals = pages.agg(
-        key,
-        F.count(F.lit(1)).alias("pages"),
-        F.coalesce(F.sum(F.coalesce(F.size("data"), F.lit(0)).cast("bigint")), F.lit(0)).alias("landed_posts"),
-    )
     page_totals = pages.select(F.when(F.col("data").isNull(), 0).otherwise(F.size("data")).alias("n")).agg(
         key, F.count(F.lit(1)).alias("pages"), F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("landed_posts")
     )

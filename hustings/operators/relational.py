@@ -85,10 +85,6 @@ def insert_ignore(target: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
     return target.unionByName(new.select(*target.columns))
 
 
-def scalar_row(**columns: Column) -> list[Column]:
-    return [c.alias(n) for n, c in columns.items()]
-
-
 def conform_columns(df: DataFrame, schema, renames: dict[str, str] | None = None) -> DataFrame:
     """Rename columns, add the schema's absent columns as typed nulls, and keep the schema's order.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..operators import posts as ops
-from ..operators.collection import stored_posts
 from ..session import run_dir
 from ..sources import archives
 from . import inputs
@@ -145,6 +144,3 @@ def write_post_text(spark: SparkSession, source: str, output: str | None = None)
     archives.write_post_text(inputs.archived(spark, source), output)
     return archives.read_post_text(spark, output)
 
-
-def stored_post_rows(spark: SparkSession, source: str) -> DataFrame:
-    return stored_posts(inputs.archived(spark, source))
