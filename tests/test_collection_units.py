@@ -181,3 +181,23 @@ def test_second_refresh_leaves_unchanged_archives_untouched(spark):
     second = cj.incremental_ingest(spark, source, store)
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
     assert files() == before
+
+
+def test_refresh_writes_tables_and_key_report(spark):
+    import os
+
+    from hustings.plans import integrity_jobs as ij
+    from hustings.session import run_dir
+
+    from .helpers import sf_dir
+
+    target = run_dir(spark, "refresh-test")
+    first = sorted(map(tuple, ij.refresh_tables(spark, sf_dir("odd"), target).collect()))
+    for name in ij.TABLES + ["violations/unique", "quarantine/tweets", "quarantine/affiliation_elections"]:
+        assert os.path.isdir(os.path.join(target, name)), name
+    assert spark.read.parquet(f"{target}/violations/unique").count() > 0
+    again = sorted(map(tuple, ij.refresh_tables(spark, sf_dir("odd"), target).collect()))
+    assert again == first
+    tweets = spark.read.parquet(f"{target}/tweets")
+    assert "publication_year" in tweets.columns
+    assert tweets.count() == tweets.select("tweet_id").distinct().count()
