@@ -117,12 +117,16 @@ class _Lines(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray) -> np.ndarray:
-    """Which lines belong to the content: smoothed ratio above the ratios' standard deviation."""
+    """Which lines belong to the content: smoothed ratio above a threshold.
+
+    The ratios' standard deviation is the usual threshold; pages of few lines
+    need a lower one, so half of it or of the mean is taken.
+    """
     reach = int(3 * _SIGMA)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / _SIGMA) ** 2)
     padded = np.pad(ratios, reach, mode="edge")
     smooth = np.convolve(padded, kernel / kernel.sum(), "valid")
-    chosen = smooth >= ratios.std()
+    chosen = smooth >= min(ratios.std(), ratios.mean()) / 2
     return chosen if chosen.any() else np.ones(len(ratios), bool)
 
 

@@ -147,7 +147,7 @@ def top_inner_products(
 
     none = F.lit(None).cast("array<struct<query_id:long,floor:double>>")
     # One shard gives every query a first k-th score, from which all other shards start.
-    seed = blocks.crossJoin(F.broadcast(shards.where("shard = 0")))
+    seed = blocks.withColumn("shard", F.lit(0)).join(F.broadcast(shards.where("shard = 0")), "shard")
     seeded = staged(seed.withColumn("floors", none).repartition("block").mapInPandas(search, columns), "seed-scores")
     floors = seeded.groupBy("block", "query_id").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("_n")).where(
         F.col("_n") == k
