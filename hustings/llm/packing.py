@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,12 @@ from hustings.llm.tables import staged
 CAPACITY = 2048
 #: Words remembered per Python worker; the memory is emptied when full.
 _REMEMBERED = 400_000
+_STOPS = tuple(",.;:!?")
+#: Bytes as byte-level vocabularies write them: printable ones as themselves, the others from U+0100 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+#: Words by which a tokenizer shows whether words can be taken apart, with their parts.
+_PROBES = {"Word.": ("word", "."), "\u00c9t\u00e0\u00df,": ("\u00e9t\u00e0\u00df", ","), "end": ("end",)}
 
 
 def fullest(counts: list[int], capacity: int) -> list[int]:
@@ -118,24 +125,48 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        # Some tokenizers fold case and split words from stops; only then are the short cuts exact.
+        self.simple = by_word and all(
+            self._whole([word])[0] == b"".join(map(self._direct, parts)) for word, parts in _PROBES.items()
+        )
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in encoded]
 
+    def _direct(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters, straight from the merge table."""
+        written = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+        return array("I", [t.id for t in self.model.tokenize(written)]).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word, put together from those of simpler words where that is exact."""
+        if (ids := self.known.get(word)) is not None:
+            return ids
+        if self.simple and "\u03a3" not in word:
+            if word[-1:] in _STOPS and word[-2:-1].isalpha():
+                ids = self._word(word[:-1]) + self._word(word[-1])
+            elif word.isalpha() and is_normalized("NFC", word):
+                low = word.lower()
+                ids = self._direct(word) if low == word else self._word(low)
+        if ids is None:
+            ids = self._whole([word])[0]
+        self.known[word] = ids
+        return ids
+
     def encode(self, text: str) -> bytes:
         if not self.by_word:
             return self._whole([text])[0]
+        if len(self.known) > _REMEMBERED:
+            self.known.clear()
         known = self.known
         found = text.replace("\n", " ").split(" ")
-        new = [w for w in dict.fromkeys(found) if w not in known]
-        if new:
-            if len(known) + len(new) > _REMEMBERED:
-                known.clear()
-                new = list(dict.fromkeys(found))
-            known.update(zip(new, self._whole(new), strict=True))
+        for word in found:
+            if word not in known:
+                self._word(word)
         return b"".join([known[w] for w in found])
 
 
