@@ -9,7 +9,6 @@ files are read through.
 
 from __future__ import annotations
 
-import base64
 import json
 import struct
 import uuid
@@ -18,7 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceReader, DataSourceWriter, EqualTo, Filter, In, InputPartition, WriterCommitMessage,
@@ -44,7 +43,7 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path or path.startswith("/") else path.replace("file:/", "file:///", 1))
 
 
-def encode_record(row: Row, level: int = 3) -> bytes:
+def encode_record(row: Row, level: int = 1) -> bytes:
     """One record as a gzip member whose extra field holds the member's length."""
     payload = row.payload or b""
     names = {k: str(row[k]).replace("\r", "").replace("\n", "") for k in _HEADERS if row[k] is not None}
@@ -226,6 +225,12 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
+def _base32(digest: Column) -> Column:
+    """A hexadecimal SHA-1 in base 32: every five digits make four."""
+    groups = [F.lpad(F.conv(F.substring(digest, i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+    return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write a record per page; pages that repeat a payload become revisits.
 
@@ -234,7 +239,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
     is an empty payload.  Repeated rows of one page_id all keep the payload.
     """
     register(pages.sparkSession)
-    content = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
+    content = F.coalesce("html", F.lit("")).cast("binary")
     found = pages.select("page_id", F.col("url").alias("target_uri"), content.alias("payload"), F.sha1(content).alias("_sha"))
     # Only keys meet here; the payload stays where it was read until its page is known to repeat another.
     first = found.groupBy("_sha").agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
@@ -246,16 +251,12 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         "_first", F.when(long_enough, F.col("_first"))
     )
 
-    @F.pandas_udf("string")
-    def base32(digests):
-        return digests.map(lambda d: base64.b32encode(bytes.fromhex(d)).decode())
-
     revisit = F.col("_first").isNotNull()
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     marked.select(
         name(F.coalesce("page_id", F.lit(-1))).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
-        F.lit("1970-01-01T00:00:00Z").alias("date"), F.concat(F.lit("sha1:"), base32("_sha")).alias("payload_digest"),
+        F.lit("1970-01-01T00:00:00Z").alias("date"), F.concat(F.lit("sha1:"), _base32(F.col("_sha"))).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_length"), name(F.col("_first")).alias("refers_to"),
         F.when(~revisit, F.col("payload")).alias("payload"),
     ).write.format("warc").mode("append").save(path)
