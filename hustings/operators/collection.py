@@ -247,12 +247,17 @@ def incremental_ingest_from_state(stored: DataFrame, pages: DataFrame, elections
 def changed_pairs(state: DataFrame, pages: DataFrame, elections: DataFrame) -> DataFrame:
     """(id_twitter, year) archives that a refresh changes.
 
-    An archive changes when a kept landed post is absent from the state or
-    differs from the stored copy; re-landing identical posts changes nothing.
+    An archive changes when the latest copy of a kept landed post is absent from
+    the state or differs from the stored one; earlier copies and re-landed
+    identical posts change nothing.
     """
-    keys = ["id_twitter", "year", "tweet_id", *_origin_payload()]
-    kept = new_landed_posts(state, pages, elections).select(*keys)
-    return kept.join(state.select(*keys), keys, "left_anti").select("id_twitter", "year").distinct()
+    keys, payload = ["id_twitter", "year", "tweet_id"], _origin_payload()
+    latest = new_landed_posts(state, pages, elections).groupBy(*keys).agg(
+        F.max_by(F.struct(*payload), "fetched_at").alias("_new")
+    )
+    stored = state.select(*keys, F.struct(*payload).alias("_old"))
+    changed = latest.join(stored, keys, "left").where(~F.col("_new").eqNullSafe(F.col("_old")))
+    return changed.select("id_twitter", "year").distinct()
 
 
 # ------------------------------------------------------------------ replay
@@ -315,7 +320,7 @@ def replay_fetch_runs(archived: DataFrame, pages: DataFrame, elections: DataFram
                           THEN acc.mark + INTERVAL 1 SECOND ELSE window_start END)
                    THEN greatest(coalesce(acc.mark, date_trunc('second', r.newest)), date_trunc('second', r.newest))
                    ELSE acc.mark END,
-            'starts', array_union(acc.starts, array(named_struct('run', r.run, 'start',
+            'starts', concat(acc.starts, array(named_struct('run', r.run, 'start',
               CASE WHEN acc.mark > window_start AND acc.mark < window_end
                    THEN acc.mark + INTERVAL 1 SECOND ELSE window_start END)))
           )
@@ -349,11 +354,11 @@ def archive_manifest(listing: DataFrame) -> DataFrame:
     parts = F.split(F.regexp_replace(F.col("file_name"), r"\.json$", ""), "__")
     return files.select(
         "file_name",
-        digits_to_long(F.element_at(parts, 1)).alias("id_twitter"),
-        F.nullif(F.element_at(parts, 2), F.lit("")).alias("username"),
-        F.element_at(parts, 3).alias("nom"),
-        F.element_at(parts, 4).alias("prenom"),
-        F.element_at(parts, 5).try_cast("int").alias("annee"),
+        digits_to_long(F.try_element_at(parts, F.lit(1))).alias("id_twitter"),
+        F.nullif(F.try_element_at(parts, F.lit(2)), F.lit("")).alias("username"),
+        F.try_element_at(parts, F.lit(3)).alias("nom"),
+        F.try_element_at(parts, F.lit(4)).alias("prenom"),
+        F.try_element_at(parts, F.lit(5)).try_cast("int").alias("annee"),
         "length",
         (F.col("length") <= 2).alias("is_empty"),
     )

@@ -1,13 +1,11 @@
 """Generic table operators: consecutive ids, running sums, slices, insert-ignore.
 
 Consecutive numbering is done without a window over the whole table (which
-would run in one task): rows are range-partitioned on the order into an
-explicit number of partitions (so adaptive execution keeps them as they are
-and every use of the partitioning sees the same ranges), each row
-gets its position inside its partition from ``monotonically_increasing_id``
-(partition index in the upper bits, position in the lower 33 bits), and a
-broadcast table of per-partition offsets (one row per partition, so its size
-is bounded by the partition count) turns positions into global ids.
+would run in one task): rows are range-partitioned on the order and written to
+the shared folder once, each with its partition and its position there.  Both
+the sizes of the partitions and the final ids are computed from that table.
+Range bounds are sampled, so two evaluations of the partitioning need not
+agree; the written table fixes one.
 """
 
 from __future__ import annotations
@@ -15,9 +13,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hustings.session import run_dir
+
 _POSITION_BITS = 33
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    path = run_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _order_columns(order_by: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
@@ -33,8 +39,10 @@ def consecutive_ids(df: DataFrame, order_by: list[str | Column], name: str = "id
     """
     order = _order_columns(order_by)
     ranged = df.repartitionByRange(_range_partitions(df), *order).sortWithinPartitions(*order)
-    mono = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_mono", mono).withColumn("_part", F.shiftright(F.col("_mono"), _POSITION_BITS))
+    # monotonically_increasing_id holds the partition in its upper bits and the position in the lower 33.
+    tagged = _written(ranged.withColumn("_mono", F.monotonically_increasing_id()), "numbered").withColumn(
+        "_part", F.shiftright("_mono", _POSITION_BITS)
+    )
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",
@@ -43,6 +51,7 @@ def consecutive_ids(df: DataFrame, order_by: list[str | Column], name: str = "id
         ).alias("_offset"),
     )
     local = F.col("_mono") - F.shiftleft(F.col("_part"), _POSITION_BITS)
+    # One row per partition.
     out = tagged.join(F.broadcast(offsets), "_part").withColumn(
         name, (F.col("_offset") + local + F.lit(start)).cast("bigint")
     )
@@ -55,12 +64,14 @@ def preceding_sums(
     """For each row, the sum of ``weight`` over all rows strictly before it in the order.
 
     With ``partition_by`` the sum restarts at each value of that column (which
-    must lead the order).  Rows are range-partitioned on the order; a running
-    sum inside each range partition plus a broadcast table of per-partition
-    totals (bounded by the partition count) gives the global sum.
+    must lead the order).  Rows are range-partitioned on the order and written
+    once; a running sum inside each range partition plus the totals of the
+    partitions before it gives the global sum.
     """
     order = _order_columns(order_by)
-    ranged = df.repartitionByRange(_range_partitions(df), *order).withColumn("_part", F.spark_partition_id())
+    ranged = _written(
+        df.repartitionByRange(_range_partitions(df), *order).withColumn("_part", F.spark_partition_id()), "running-sums"
+    )
     group_cols = ["_part"] + ([partition_by] if partition_by else [])
     inside = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
@@ -69,7 +80,7 @@ def preceding_sums(
     if partition_by:
         before = Window.partitionBy(partition_by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group_cols, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
-    out = local.join(F.broadcast(offsets), group_cols)
+    out = local.join(offsets, group_cols)
     return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_part", "_local", "_offset")
 
 

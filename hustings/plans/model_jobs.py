@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import functools
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,10 +172,27 @@ def usable_split_rows(spark: SparkSession, source: str, as_of=None, test_year=No
     return fops.usable_rows(split_rows(spark, source, as_of, test_year, keep_keys=True))
 
 
+#: Tables whose files decide whether a remembered search still holds.
+SEARCH_TABLES = ("candidats", "affiliation_elections", "denomination_partis", "contexte_elections", "tweets_archives")
+
+
+def _search(spark: SparkSession, source: str, kind: str, *args, **kwargs):
+    """Grid search of a tree or forest, remembered per session until the input files change.
+
+    With an ``output`` the search runs and writes in any case.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(
+        [f"{source}/{name}.parquet" for name in SEARCH_TABLES]
+    )
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    search = _search_once.__wrapped__ if kwargs.get("output") else _search_once
+    return search(spark, source, state, kind, *args, **kwargs)
+
+
 @functools.lru_cache(maxsize=8)
-def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=None, parallelism: int = 16,
-            grid=None, output: str | None = None):
-    """Grid search of a tree or forest; memoized per session and source.
+def _search_once(spark: SparkSession, source: str, state: int, kind: str, as_of=None, test_year=None,
+                 parallelism: int = 16, grid=None, output: str | None = None):
+    """The search itself; ``state`` stands for the content of the input files.
 
     ``grid`` (a tuple of (parameter, values) pairs) replaces the default grid.
     The fitted model, the chosen setting and the staged training set are
@@ -196,6 +214,8 @@ def _search(spark: SparkSession, source: str, kind: str, as_of=None, test_year=N
     setting, best = mops.best_setting(settings, scores, index)
     model = mops.refit(data, est, maps[best])
     model.write().overwrite().save(f"{path}/model")
+    # Encoder and classifier together score new rows.
+    PipelineModel(stages=[encoder, model]).write().overwrite().save(f"{path}/pipeline")
     mops.record_setting(spark, path, setting, scores[best])
     return {
         "settings": settings, "scores": scores, "index": index, "setting": setting, "score": scores[best],

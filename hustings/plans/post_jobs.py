@@ -9,6 +9,7 @@ from .. import schemas
 from ..operators import posts as ops
 from ..session import run_dir
 from ..sources import archives
+from ..sources.tables import table_exists
 from . import inputs
 
 
@@ -104,12 +105,14 @@ def distinct_tagged_authors_approx(spark: SparkSession, source: str) -> DataFram
 def insert_ignore_tags(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Add tags first seen in landed pages to the stored dictionary, keeping existing ids.
 
-    The stored dictionary is written first, then the new tags are appended to
-    it; the result is read back from the stored table.
+    A dictionary at ``output`` is taken as it is; otherwise one is built there
+    from the archived posts.  New tags are appended, and the result is read back
+    from the stored table.
     """
     output = output or run_dir(spark, "tags")
-    stored = ops.tag_dictionary(inputs.archived(spark, source)).withColumn("origin", F.lit("stored"))
-    stored.write.mode("overwrite").parquet(output)
+    if not table_exists(spark, output):
+        stored = ops.tag_dictionary(inputs.archived(spark, source)).withColumn("origin", F.lit("stored"))
+        stored.write.parquet(output)
     current = spark.read.parquet(output)
     merged = ops.insert_ignore_tags(current.select("tag_id", "tag"), inputs.pages(spark, source))
     added = merged.where(F.col("origin") == "added")

@@ -2,30 +2,32 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from .. import schemas
 from ..operators import collection as cops
 from ..operators import engagement as eng
 from ..session import run_dir
+from ..sources.tables import table_exists
 from ..streaming import ingest
 from . import inputs
 
 PAGES_TABLE = "pages_api.parquet"
 
 
-def page_landing(source: str) -> tuple[str, str]:
+def page_landing(spark: SparkSession, source: str) -> tuple[str, str]:
     """(folder, file filter) to stream the landed pages of a source folder from.
 
     The pages table is either a dataset folder (stream its parquet files) or
     a single parquet file in the source folder (stream the folder, filtered
-    to that file name).
+    to that file name).  Spark looks it up, so any file system will do.
     """
     path = f"{source.rstrip('/')}/{PAGES_TABLE}"
-    if "://" in path or os.path.isdir(path):
-        return path, "*.parquet"
-    return source, PAGES_TABLE
+    files = spark.read.schema(schemas.API_PAGES).parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{PAGES_TABLE}"):
+        return source, PAGES_TABLE
+    return path, "*.parquet"
 
 
 def _run(query) -> None:
@@ -37,7 +39,8 @@ def _run(query) -> None:
 def stream_ingest(spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Append landed pages, read as a stream, to the archive without duplicates.
 
-    The archive starts from the stored posts.  The stream is run to the end
+    A new archive starts from the stored posts; an existing one at ``target`` is
+    kept and goes on from its checkpoint.  The stream is run to the end
     of the available pages, stopped and started again from its checkpoint;
     the restart finds nothing new and adds no rows.
     """
@@ -45,8 +48,9 @@ def stream_ingest(spark: SparkSession, source: str, target: str | None = None, c
     target = target or f"{base}/archive"
     checkpoint = checkpoint or f"{base}/checkpoint"
     elections = inputs.elections(spark, source)
-    ingest.initialize_target(cops.stored_state(inputs.archived(spark, source)), target)
-    landing, glob = page_landing(source)
+    if not table_exists(spark, target):
+        ingest.initialize_target(cops.stored_state(inputs.archived(spark, source)), target)
+    landing, glob = page_landing(spark, source)
     for _ in range(2):
         _run(ingest.start_ingest(spark, landing, target, checkpoint, elections, glob=glob))
     return ingest.read_target(spark, target)
@@ -57,33 +61,37 @@ def stream_daily_post_counts(spark: SparkSession, source: str, result: str | Non
     base = run_dir(spark, "stream-daily-counts")
     result = result or f"{base}/counts"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    landing, glob = page_landing(source)
+    landing, glob = page_landing(spark, source)
     for _ in range(2):
         _run(ingest.start_daily_post_counts(spark, landing, result, checkpoint, glob=glob))
-    if "://" not in result and not os.path.exists(result):
+    if not table_exists(spark, result):
         return spark.createDataFrame([], "id_twitter bigint, day date, posts bigint")
     return ingest.read_daily_post_counts(spark, result)
 
 
-def stream_engagement_features(spark: SparkSession, source: str) -> DataFrame:
+def stream_engagement_features(spark: SparkSession, source: str, state: str | None = None) -> DataFrame:
     """The engagement statistics kept current as landed pages stream into the archive.
 
-    After each batch only the accounts that received posts are recomputed;
-    the statistics table gets a new version folder.
+    ``state`` holds the archive, the stream's checkpoint and the statistics; a
+    later call with the same folder goes on from there.  After each batch only
+    the accounts on its pages are recomputed, into the version folder of that
+    batch, so a retried batch writes the same version again.
     """
-    base = run_dir(spark, "stream-engagement")
-    target, checkpoint, stats = f"{base}/archive", f"{base}/checkpoint", f"{base}/stats"
+    state = state or run_dir(spark, "stream-engagement")
+    target, checkpoint, stats = f"{state}/archive", f"{state}/checkpoint", f"{state}/stats"
     candidates, candidacies, aliases, elections, archived = inputs.model_tables(spark, source)
-    stored = cops.stored_state(archived)
-    ingest.initialize_target(stored, target)
-    versions = [ingest.refresh_account_stats(spark, target, stats, stored, elections, 0)]
+    if not table_exists(spark, target):
+        ingest.initialize_target(cops.stored_state(archived), target)
+    if not table_exists(spark, stats):
+        ingest.refresh_account_stats(spark, target, stats, ingest.read_target(spark, target), elections, 0)
 
-    def on_batch(rows: DataFrame, batch_id: int) -> None:
-        versions.append(ingest.refresh_account_stats(spark, target, stats, rows, elections, len(versions)))
+    def on_batch(touched: DataFrame, batch_id: int) -> None:
+        ingest.refresh_account_stats(spark, target, stats, touched, elections, batch_id + 1)
 
-    landing, glob = page_landing(source)
+    landing, glob = page_landing(spark, source)
     for _ in range(2):
         _run(ingest.start_ingest(spark, landing, target, checkpoint, elections, glob=glob, on_batch=on_batch))
-    current = spark.read.parquet(versions[-1])
+    latest = spark.read.parquet(stats).agg(F.max("v")).first()[0]
+    current = spark.read.parquet(f"{stats}/v={latest or 0}")
     anchors = eng.candidacy_anchors(candidates, candidacies, elections, aliases)
     return eng.attach_stats(anchors, eng.candidate_scope_stats(candidates, current), eng.ENGAGEMENT_LEADING)

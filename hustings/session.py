@@ -8,7 +8,6 @@ anyway, so a mis-configured session yields the same numbers.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -107,7 +106,4 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder for one job run."""
     base = shared_dir(spark)
-    path = f"{base}/hustings-runs/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{base}/hustings-runs/{name}-{uuid.uuid4().hex[:12]}"

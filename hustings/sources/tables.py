@@ -9,6 +9,7 @@ pushes filters down to the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import schemas
@@ -50,3 +51,14 @@ def api_pages(spark: SparkSession, source: str) -> DataFrame:
 
 def archive_listing(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "fichiers_archives")
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finds parquet files at a path, on whatever file system it lies."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True

@@ -53,7 +53,9 @@ def append_new_posts(batch: DataFrame, target: str, elections: DataFrame) -> Dat
     spark = batch.sparkSession
     landed = _keep_in_window(cops.landed_posts(batch), elections)
     new = first_copies(landed)
-    present = spark.read.schema(schemas.MERGED_POSTS).parquet(target).select("id_twitter", "year", "tweet_id")
+    # The target is partitioned by year; a batch holds a few election years at most.
+    years = [r["year"] for r in batch.select("year").distinct().collect()]
+    present = read_target(spark, target).where(F.col("year").isin(years)).select("id_twitter", "year", "tweet_id")
     return new.join(present, ["id_twitter", "year", "tweet_id"], "left_anti").select(*schemas.MERGED_POST_COLUMNS)
 
 
@@ -73,7 +75,8 @@ def start_ingest(
         rows = append_new_posts(batch, target, e)
         rows.write.mode("append").partitionBy("year").parquet(target)
         if on_batch is not None:
-            on_batch(rows, batch_id)
+            # The accounts come from the pages: a retried batch appends no rows but must still refresh them.
+            on_batch(batch.select("id_twitter").distinct(), batch_id)
 
     writer = read_page_stream(spark, landing, glob).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -134,12 +137,12 @@ def merged_post_rows(posts: DataFrame) -> DataFrame:
     )
 
 
-def refresh_account_stats(spark: SparkSession, target: str, stats: str, new_rows: DataFrame, elections: DataFrame, version: int) -> str:
+def refresh_account_stats(spark: SparkSession, target: str, stats: str, touched: DataFrame, elections: DataFrame, version: int) -> str:
     """Recompute the statistics of the accounts that received posts; keep the others.
 
     Writes a new version folder of the statistics table and returns its path.
     """
-    accounts = new_rows.select(F.col("id_twitter").alias("author_id")).distinct()
+    accounts = touched.select(F.col("id_twitter").alias("author_id")).distinct()
     posts = merged_post_rows(read_target(spark, target)).join(accounts, "author_id", "left_semi")
     fresh = eng.account_scope_stats(posts, elections)
     out = f"{stats}/v={version}"

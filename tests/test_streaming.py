@@ -1,6 +1,7 @@
 """The streamed archive equals its batch definition, and a restart adds nothing."""
 
-from hustings.operators import collection as cops
+from hustings.operators import os
+import collection as cops
 from hustings.plans import inputs
 from hustings.plans.reference_sql import reference_sql
 from hustings.session import run_dir
@@ -46,6 +47,7 @@ def test_pages_stored_as_a_dataset_folder(spark):
 
     source = sf_dir("sf0.001")
     copy = run_dir(spark, "stream-folder-layout")
+    os.makedirs(copy)
     for name in ("tweets_archives", "contexte_elections"):
         shutil.copy(f"{source}/{name}.parquet", f"{copy}/{name}.parquet")
     spark.read.parquet(f"{source}/pages_api.parquet").write.mode("overwrite").parquet(f"{copy}/pages_api.parquet")
