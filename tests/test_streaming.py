@@ -1,7 +1,8 @@
 """The streamed archive equals its batch definition, and a restart adds nothing."""
 
-from hustings.operators import os
-import collection as cops
+import os
+
+from hustings.operators import collection as cops
 from hustings.plans import inputs
 from hustings.plans.reference_sql import reference_sql
 from hustings.session import run_dir
@@ -51,5 +52,5 @@ def test_pages_stored_as_a_dataset_folder(spark):
     for name in ("tweets_archives", "contexte_elections"):
         shutil.copy(f"{source}/{name}.parquet", f"{copy}/{name}.parquet")
     spark.read.parquet(f"{source}/pages_api.parquet").write.mode("overwrite").parquet(f"{copy}/pages_api.parquet")
-    assert stream_jobs.page_landing(copy)[1] == "*.parquet"
+    assert stream_jobs.page_landing(spark, copy)[1] == "*.parquet"
     assert_same_rows(stream_jobs.stream_ingest(spark, copy), source, reference_sql("stream_ingest"))
