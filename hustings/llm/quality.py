@@ -80,14 +80,14 @@ def _score(word_list: Column, weights: Column, buckets: int) -> Column:
 
 
 def with_text_statistics(
-    docs: DataFrame, config: QualityConfig = QualityConfig(), text: str = "text", weights: str | None = None
+    docs: DataFrame, config: QualityConfig = QualityConfig(), text: str = "text", fitted: bool = False
 ) -> DataFrame:
     """Add n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and base_failed.
 
     A null text counts as having no words.  ``n_repeat_words`` counts words that
-    lie in an eight-word window occurring at least twice in the text.  With
-    ``weights``, a column holding the fitted vector, also add ``score``.  Input
-    columns with the same names are replaced.
+    lie in an eight-word window occurring at least twice in the text.  If ``docs``
+    holds a ``fitted`` model in ``_weights`` and ``_threshold``, also add ``score``
+    and ``kept``.  Input columns with the same names are replaced.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(_IN_WORD))
@@ -95,20 +95,25 @@ def with_text_statistics(
         F.size(w).cast("long").alias("words"),
         F.length(F.array_join(w, "")).cast("long").alias("chars"),
         let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: _repeated_words(_joined(h, 1))).cast("long").alias("repeated"),
-        *([_score(w, F.col(weights), config.buckets).alias("score")] if weights else []),
+        *([_score(w, F.col("_weights"), config.buckets).alias("score")] if fitted else []),
     )
-    out = docs.withColumn("_by_word", let(words(F.col(text)), by_word))
+
+    def judged(s: Column) -> Column:
+        failed = (s["words"] < config.min_words) | (100 * s["repeated"] > config.max_repeat_percent * s["words"])
+        kept = ~failed & F.coalesce(s["score"] >= F.col("_threshold"), F.lit(True)) if fitted else ~failed
+        return F.struct(s.alias("counts"), failed.alias("failed"), kept.alias("kept"))
+
+    # One expression holds the verdict, so a filter on it reads each text once.
+    out = docs.withColumn("_by_word", let(let(words(F.col(text)), by_word), judged))
     out = out.withColumns({
-        "n_words": F.col("_by_word.words"),
-        "word_chars": F.col("_by_word.chars"),
+        "n_words": F.col("_by_word.counts.words"),
+        "word_chars": F.col("_by_word.counts.chars"),
         "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_by_word.repeated"),
-    } | ({"score": F.col("_by_word.score")} if weights else {}))
-    failed = (F.col("n_words") < config.min_words) | (
-        100 * F.col("n_repeat_words") > config.max_repeat_percent * F.col("n_words")
-    )
-    return out.withColumn("base_failed", failed).drop("_by_word")
+        "n_repeat_words": F.col("_by_word.counts.repeated"),
+        "base_failed": F.col("_by_word.failed"),
+    } | ({"score": F.col("_by_word.counts.score"), "kept": F.col("_by_word.kept")} if fitted else {}))
+    return out.drop("_by_word")
 
 
 def _labelled_sample(labels: DataFrame, rows: int) -> DataFrame:
@@ -194,10 +199,8 @@ def judge_quality(
     alike; a document without id is judged on its text.
     """
     model = fit_quality_model(docs, labels, config, text)
-    weighted = docs.withColumn("_weights", model.select("weights").scalar())
-    scored = with_text_statistics(weighted, config, text, "_weights").drop("_weights")
-    passes = F.coalesce(F.col("score") >= model.select("threshold").scalar(), F.lit(True))
-    return scored.withColumn("kept", ~F.col("base_failed") & passes)
+    given = docs.withColumns({f"_{c}": model.select(c).scalar() for c in ("weights", "threshold")})
+    return with_text_statistics(given, config, text, fitted=True).drop("_weights", "_threshold")
 
 
 def document_quality(spark: SparkSession, source: str) -> DataFrame:
