@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hustings.llm.tables import staged
+
 #: Turns that are hashed and rendered together; a longer conversation is split over tasks and rows.
 BLOCK_TURNS = 256
 _HASH = ["_n", "_h1", "_h2"]
@@ -77,7 +79,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     the same number follow each other by role and text.  Conversations past
     ``BLOCK_TURNS`` turns come in several parts that follow each other.
     """
-    hashed = rolling_hashes(turns)
+    hashed = staged(rolling_hashes(turns), "hashed-turns")
     chosen = hashed.join(maximal_conversations(hashed), "conv_id")
     turn = F.struct("_n", _rendered(F.col("role"), F.col("text")).alias("text"))
     return (
