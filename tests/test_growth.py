@@ -3,13 +3,14 @@
 import os
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from hustings.operators import collection, modeling
 from hustings.operators.collection import changed_pairs, fetch_runs
 from hustings.operators.features import stratified_folds
 from hustings.operators.relational import consecutive_ids, slice_rows
-from hustings.plans import inputs, post_jobs, stream_jobs
+from hustings.plans import inputs, model_jobs, post_jobs, stream_jobs
 from hustings.session import run_dir
 from hustings.sources.archives import read_post_archives, read_post_text, write_post_text
 
@@ -111,3 +112,14 @@ def test_file_names_and_empty_texts_survive(spark):
     path = run_dir(spark, "texts")
     write_post_text(posts, path)
     assert sorted(r.Text for r in read_post_text(spark, path).collect()) == ["", "a,\"b\"\n"]
+
+
+def test_saved_pipeline_scores_like_the_fitted_model(spark, data_root):
+    source, output = f"{data_root}/sf0.001", run_dir(spark, "tree")
+    grid = tuple((k, v[:1]) for k, v in modeling.TREE_GRID.items())
+    found = model_jobs._search(spark, source, "tree", grid=grid, output=output)
+    rows = found["rows"].withColumn("label", F.col("resultat_election").cast("double"))
+    kept = PipelineModel.load(f"{output}/pipeline").transform(rows)
+    fitted = found["model"].transform(found["encoder"].transform(rows))
+    scores = lambda df: sorted(tuple(r.probability) for r in df.select("probability").collect())
+    assert scores(kept) == scores(fitted) and rows.count() > 0
