@@ -2,12 +2,14 @@
 
 A document's score is the mean, over its n-grams, of
 ``log p(bucket | trusted text) - log p(bucket | whole corpus)``.  The n-grams are
-the last characters of every word, hashed into a fixed number of buckets, so the
-model is a vector of bounded size however large the corpus is.  Everything is built-in SQL expressions.
+all words, all pairs of neighbouring words, and the last characters of every
+word, hashed into a fixed number of buckets, so the model is a vector of bounded
+size however large the corpus is.  Everything is built-in SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,7 +20,7 @@ from hustings.llm.tables import let, staged, words
 SYMBOLS = "#*$%&|<>"
 _IN_WORD = r"[^\x20\x09-\x0D]"
 _WINDOW = 8
-#: Characters at the end of a word that make its n-gram: they carry inflection and attached signs.
+#: Characters at the end of a word that count besides the word: they carry inflection and attached signs.
 _ENDING = 3
 
 
@@ -68,15 +70,27 @@ def _repeated_words(pairs: Column) -> Column:
     return F.when(F.size(pairs) >= _WINDOW, let(windows, count)).otherwise(F.lit(0))
 
 
-def _gram(word: Column, buckets: int) -> Column:
-    """The bucket of the character n-gram that ends a word."""
-    return F.pmod(F.xxhash64(F.substring(word, -_ENDING, _ENDING)), F.lit(buckets)).cast("int")
+def _grams(word_list: Column, hashes: Column, pairs: Column) -> list[Column]:
+    """Arrays of the hashed n-grams of a text: its words, pairs of neighbours, and word endings."""
+    return [hashes, pairs, F.transform(word_list, lambda w: F.xxhash64(F.substring(w, -_ENDING, _ENDING)))]
 
 
-def _score(word_list: Column, weights: Column, buckets: int) -> Column:
+def _bucket(gram: Column, buckets: int) -> Column:
+    return F.pmod(gram, F.lit(buckets)).cast("int")
+
+
+def _hashed(word_list: Column, body: Callable[[Column, Column], Column]) -> Column:
+    """``body`` of the hashes of words and of pairs of neighbours, each computed once."""
+    return let(F.transform(word_list, lambda w: F.xxhash64(w)), lambda h: let(_joined(h, 1), lambda pairs: body(h, pairs)))
+
+
+def _score(grams: list[Column], weights: Column, buckets: int) -> Column:
     """The mean weight of the text's n-grams, 0 for a text without any."""
-    total = F.aggregate(word_list, F.lit(0.0), lambda acc, w: acc + F.get(weights, _gram(w, buckets)))
-    return F.when(F.size(word_list) > 0, total / F.size(word_list)).otherwise(F.lit(0.0))
+    total, size = F.lit(0.0), F.lit(0)
+    for some in grams:
+        total = F.aggregate(some, total, lambda acc, g: acc + F.get(weights, _bucket(g, buckets)))
+        size = size + F.size(some)
+    return F.when(size > 0, total / size).otherwise(F.lit(0.0))
 
 
 def with_text_statistics(
@@ -94,13 +108,15 @@ def with_text_statistics(
     by_word = lambda w: F.struct(
         F.size(w).cast("long").alias("words"),
         F.length(F.array_join(w, "")).cast("long").alias("chars"),
-        let(F.transform(w, lambda x: F.xxhash64(x)), lambda h: _repeated_words(_joined(h, 1))).cast("long").alias("repeated"),
-        *([_score(w, F.col("_weights"), config.buckets).alias("score")] if fitted else []),
+        _hashed(w, lambda h, pairs: F.struct(
+            _repeated_words(pairs).cast("long").alias("repeated"),
+            *([_score(_grams(w, h, pairs), F.col("_weights"), config.buckets).alias("score")] if fitted else []),
+        )).alias("hashed"),
     )
 
     def judged(s: Column) -> Column:
-        failed = (s["words"] < config.min_words) | (100 * s["repeated"] > config.max_repeat_percent * s["words"])
-        kept = ~failed & F.coalesce(s["score"] >= F.col("_threshold"), F.lit(True)) if fitted else ~failed
+        failed = (s["words"] < config.min_words) | (100 * s["hashed"]["repeated"] > config.max_repeat_percent * s["words"])
+        kept = ~failed & F.coalesce(s["hashed"]["score"] >= F.col("_threshold"), F.lit(True)) if fitted else ~failed
         return F.struct(s.alias("counts"), failed.alias("failed"), kept.alias("kept"))
 
     # One expression holds the verdict, so a filter on it reads each text once.
@@ -110,9 +126,9 @@ def with_text_statistics(
         "word_chars": F.col("_by_word.counts.chars"),
         "n_symbols": (F.length(whole) - F.length(F.translate(whole, SYMBOLS, ""))).cast("long"),
         "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
-        "n_repeat_words": F.col("_by_word.counts.repeated"),
+        "n_repeat_words": F.col("_by_word.counts.hashed.repeated"),
         "base_failed": F.col("_by_word.failed"),
-    } | ({"score": F.col("_by_word.counts.score"), "kept": F.col("_by_word.kept")} if fitted else {}))
+    } | ({"score": F.col("_by_word.counts.hashed.score"), "kept": F.col("_by_word.kept")} if fitted else {}))
     return out.drop("_by_word")
 
 
@@ -142,7 +158,8 @@ def fit_quality_model(
     # Bounded by config.labelled_rows.
     sample = F.broadcast(staged(_labelled_sample(labels, config.labelled_rows), "quality-labels"))
     rows = docs.select("doc_id", text).join(sample, "doc_id", "left")
-    grams = F.transform(words(F.col(text)), lambda w: _gram(w, size))
+    grams = let(words(F.col(text)), lambda w: _hashed(w, lambda h, pairs: F.transform(
+        F.concat(*_grams(w, h, pairs)), lambda g: _bucket(g, size))))
     trusted = F.coalesce(F.col("_good") & F.col("_counts"), F.lit(False)).cast("long")
     counts = (
         # The outer form keeps the optimizer from computing the n-grams a second time in a filter.
@@ -164,7 +181,8 @@ def fit_quality_model(
         "quality-weights",
     )
     held_out = docs.select("doc_id", text).join(sample.where("not _counts"), "doc_id")
-    score = let(words(F.col(text)), lambda w: _score(w, F.col("_weights"), size))
+    score = let(words(F.col(text)), lambda w: _hashed(
+        w, lambda h, pairs: _score(_grams(w, h, pairs), F.col("_weights"), size)))
     scores = staged(
         held_out.withColumn("_weights", weights.scalar())
         .select(score.alias("score"), "_good"),

@@ -46,3 +46,32 @@ def test_held_out_documents_are_judged_right(spark):
     # Without labels only the base rules judge.
     assert all(r.kept for r in judge_quality(docs, labels.limit(0)).collect())
     assert judge_quality(docs.limit(0), labels).count() == 0
+
+
+def test_junk_that_differs_in_vocabulary_only_is_found(spark):
+    rng = random.Random(6)
+    endings = ["ing", "ion", "ers", "est"]
+    stems = lambda letters: ["".join(rng.choices(letters, k=5)) for _ in range(150)]
+    good_words, bad_words = ([s + e for s in stems(x) for e in endings] for x in ("abcdefg", "hijklmn"))
+    text = lambda i: " ".join(rng.choices(bad_words if i % 5 == 0 else good_words, k=rng.randint(25, 200)))
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(300)], "doc_id long, quality int")
+    judged = {r.doc_id: r.kept for r in judge_quality(docs, labels).collect()}
+    assert sum(judged[i] == (i % 5 > 0) for i in range(300, 600)) >= 0.98 * 300
+
+
+def test_junk_that_differs_in_word_order_only_is_found(spark):
+    rng = random.Random(7)
+    names = [f"{a}{b}" for a in "abcdefgh" for b in ("lo", "ra", "mi", "ten", "so")]
+
+    def text(i):
+        at, out = rng.randrange(40), []
+        for _ in range(rng.randint(60, 200)):
+            out.append(names[at])
+            at = (at + rng.choice([1, 3, 7, 12])) % 40 if i % 5 else rng.randrange(40)
+        return " ".join(out)
+
+    docs = spark.createDataFrame([(i, text(i)) for i in range(600)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(300)], "doc_id long, quality int")
+    judged = {r.doc_id: r.kept for r in judge_quality(docs, labels).collect()}
+    assert sum(judged[i] == (i % 5 > 0) for i in range(300, 600)) >= 0.95 * 300
