@@ -31,6 +31,8 @@ _BODY = {"article", "main"}
 _HEADINGS = {f"h{i}" for i in range(1, 7)}
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _SIGMA = 1.5
+#: Characters a tag from which a line in an article is prose rather than links.
+_PROSE = 10
 
 
 @dataclass
@@ -131,11 +133,12 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page as one line of text; empty for null and for pages without text.
+    """The content of a page as one line of text; empty for null and for pages without text.
 
-    If content lines lie in an article or main element, the one with most of
-    their text is returned whole; otherwise all from the first content line to
-    the last, with the headings right before.
+    The smoothed ratios choose lines all over the page.  Article and main elements
+    are a hint: in them, plain prose and lines near chosen ones stay too, and text outside them
+    counts only if there is more of it.  Outside, all from the first content line
+    to the last is taken, with the headings right before.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -144,19 +147,23 @@ def main_text(html: str | None) -> str:
     if not lines:
         return ""
     size = np.array([len(t) for _, t in lines], float)
-    chosen = content_lines(size / np.array([max(x.tags, 1) for x, _ in lines]))
-    weight: dict[int, float] = {}
-    for (x, _), n, c in zip(lines, size, chosen, strict=True):
-        weight[x.body] = weight.get(x.body, 0) + n * c
-    inside = {b: w for b, w in weight.items() if b}
-    if inside and max(inside.values()) > 0:
-        best = max(inside, key=lambda b: (inside[b], -b))
-        return " ".join(t for x, t in lines if x.body == best)
-    places = np.flatnonzero(chosen)
-    first, last = places[0], places[-1]
-    while first and lines[first - 1][0].heading:
-        first -= 1
-    return " ".join(t for _, t in lines[first : last + 1])
+    ratios = size / np.array([max(x.tags, 1) for x, _ in lines])
+    chosen = content_lines(ratios)
+    bodies = np.array([x.body for x, _ in lines])
+    inside = chosen & (bodies > 0)
+    kept = np.isin(bodies, bodies[inside]) & (ratios >= _PROSE)
+    reach = int(3 * _SIGMA)
+    for step in range(-reach, reach + 1):
+        places = np.flatnonzero(inside) + step
+        places = places[(places >= 0) & (places < len(lines))]
+        kept[places[bodies[places] == bodies[places - step]]] = True
+    outside = np.flatnonzero(chosen & (bodies == 0))
+    if len(outside) and size[outside].sum() > size[inside].sum():
+        first, last = outside[0], outside[-1]
+        while first and lines[first - 1][0].heading:
+            first -= 1
+        kept[first : last + 1] |= bodies[first : last + 1] == 0
+    return " ".join(t for (_, t), k in zip(lines, kept, strict=True) if k)
 
 
 def extract_text(pages: DataFrame, html: str = "html", name: str = "text") -> DataFrame:

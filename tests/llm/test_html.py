@@ -31,3 +31,15 @@ def test_odd_pages(spark):
     assert [got[i] for i in (0, 1, 2, 3, 5)] == ["", "", "", "plain words only", "open tags"]
     assert got[4] == " ".join("x" * 50_000) and got[6].startswith("text")
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_all_articles_of_a_page_are_joined():
+    parts = [f"Part {i}. {LONG} {LONG}" for i in range(3)]
+    page = f"<body>{AROUND}" + "".join(f"<article><p>{p}</p></article>" for p in parts) + f"{AFTER}</body>"
+    assert main_text(page) == " ".join(parts)
+
+
+def test_long_link_list_inside_an_article_is_left_out():
+    links = "".join(f"<ul><li><a><b>k{i}</b></a></li></ul>" for i in range(40))
+    text = main_text(f"<article><p>{LONG}</p><p>{LONG}</p>{links}<p>{LONG}</p></article>")
+    assert text.count(LONG) == 3 and "k20" not in text
