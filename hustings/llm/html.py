@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q ruby s samp small span strike strong "
               "sub sup time tt u var wbr".split())
-_OUTSIDE = set("head title nav footer aside form script style noscript template iframe object svg canvas button select "
+_OUTSIDE = set("head title nav footer aside script style noscript template iframe object svg canvas button select "
                "textarea dialog menu audio video".split())
 _ROLES = set("navigation banner contentinfo complementary search alert alertdialog dialog menu menubar form".split())
-#: Words in a class or id that mark parts around an article.
+#: Words in a class or id that often mark parts around an article, but also wrappers of whole pages.
 _AROUND = set("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
               "consent gdpr notice notices alert popup modal overlay newsletter subscribe signup login share sharing social "
               "sidebar widget menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus "
@@ -31,8 +31,10 @@ _BODY = {"article", "main"}
 _HEADINGS = {f"h{i}" for i in range(1, 7)}
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _SIGMA = 1.5
-#: Characters a tag from which a line in an article is prose rather than links.
-_PROSE = 10
+#: Lines in an article are prose rather than links from so many characters a tag, or with so few tags.
+_PROSE, _PLAIN_TAGS = 10, 3
+#: A marked element with so many times the text outside marked elements wraps the content.
+_WRAPS = 10
 
 
 @dataclass
@@ -40,6 +42,7 @@ class _Line:
     body: int
     heading: bool
     tags: int
+    marks: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
 
 
@@ -48,7 +51,11 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
+        self.open: list[tuple[str, bool, bool]] = []
+        #: Open elements that may be around the content, and those that hold its title.
+        self.marks: tuple[int, ...] = ()
+        self.marked = 0
+        self.titled: set[int] = set()
         self.outside = self.bodies = self.body = self.headers = self.headings = self.tags = 0
         self.depth_of_body = 0
         self.lines: list[_Line] = []
@@ -60,11 +67,16 @@ class _Lines(HTMLParser):
         if tag in ("html", "body", "main") or not attrs:
             return False
         given = dict(attrs)
-        named = f"{given.get('class') or ''} {given.get('id') or ''}"
-        return (
-            (given.get("role") or "").lower() in _ROLES or "hidden" in given
-            or any(w.lower() in _AROUND for w in _WORD.findall(named))
-        )
+        return (given.get("role") or "").lower() in _ROLES or "hidden" in given
+
+    def _mark(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        """Whether the element may be around the content; its text decides in the end."""
+        if tag == "form":
+            return True
+        if tag in ("html", "body") or tag in _BODY or not attrs:
+            return False
+        given = dict(attrs)
+        return any(w.lower() in _AROUND for w in _WORD.findall(f"{given.get('class') or ''} {given.get('id') or ''}"))
 
     def _count(self, tag: str, by: int) -> None:
         if tag in _BODY:
@@ -86,12 +98,21 @@ class _Lines(HTMLParser):
         if tag in _BODY and not self.depth_of_body and not self.outside:
             self.bodies += 1
             self.body = self.bodies
-        self.open.append((tag, around))
+        mark = not around and not self.outside and self._mark(tag, attrs)
+        if mark:
+            self.marked += 1
+            self.marks += (self.marked,)
+        elif tag in ("h1", "main") and not self.outside:
+            self.titled.update(self.marks[-1:])
+        self.open.append((tag, around, mark))
         self.outside += around
         self._count(tag, 1)
 
     def _close(self) -> None:
-        tag, around = self.open.pop()
+        tag, around, mark = self.open.pop()
+        if mark:
+            # Tags inside do not weigh on the text that follows.
+            self.marks, self.tags = self.marks[:-1], 0
         self.outside -= around
         self._count(tag, -1)
         if not self.depth_of_body:
@@ -101,7 +122,7 @@ class _Lines(HTMLParser):
         self.tags += not self.outside
         if tag not in _INLINE:
             self.fresh = True
-        if any(t == tag for t, _ in reversed(self.open)):
+        if any(t == tag for t, *_ in reversed(self.open)):
             while self.open[-1][0] != tag:
                 self._close()
             self._close()
@@ -113,7 +134,7 @@ class _Lines(HTMLParser):
         if self.fresh or not self.lines:
             if not data.strip():
                 return
-            self.lines.append(_Line(self.body, self.headings > 0, self.tags))
+            self.lines.append(_Line(self.body, self.headings > 0, self.tags, self.marks))
             self.fresh, self.tags = False, 0
         self.lines[-1].parts.append(data)
 
@@ -132,6 +153,22 @@ def content_lines(ratios: np.ndarray) -> np.ndarray:
     return chosen if chosen.any() else np.ones(len(ratios), bool)
 
 
+def _without_surroundings(lines: list[tuple[_Line, str]], titled: set[int]) -> list[tuple[_Line, str]]:
+    """The lines outside marked elements; those that hold a title or nearly all text are wrappers and count as unmarked."""
+    wrappers = set(titled)
+    while True:
+        sizes: dict[int, int] = {}
+        for x, t in lines:
+            # The outermost mark that still counts.
+            mark = next((m for m in x.marks if m not in wrappers), 0)
+            sizes[mark] = sizes.get(mark, 0) + len(t)
+        plain = sizes.pop(0, 0)
+        largest = max(sizes, key=sizes.__getitem__, default=0)
+        if not largest or sizes[largest] <= _WRAPS * plain:
+            return [(x, t) for x, t in lines if wrappers.issuperset(x.marks)]
+        wrappers.add(largest)
+
+
 def main_text(html: str | None) -> str:
     """The content of a page as one line of text; empty for null and for pages without text.
 
@@ -144,14 +181,16 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     lines = [(x, " ".join("".join(x.parts).split())) for x in parser.lines]
+    lines = _without_surroundings(lines, parser.titled)
     if not lines:
         return ""
     size = np.array([len(t) for _, t in lines], float)
-    ratios = size / np.array([max(x.tags, 1) for x, _ in lines])
+    tags = np.array([max(x.tags, 1) for x, _ in lines])
+    ratios = size / tags
     chosen = content_lines(ratios)
     bodies = np.array([x.body for x, _ in lines])
     inside = chosen & (bodies > 0)
-    kept = np.isin(bodies, bodies[inside]) & (ratios >= _PROSE)
+    kept = np.isin(bodies, bodies[inside]) & ((ratios >= _PROSE) | (tags <= _PLAIN_TAGS))
     reach = int(3 * _SIGMA)
     for step in range(-reach, reach + 1):
         places = np.flatnonzero(inside) + step

@@ -43,3 +43,17 @@ def test_long_link_list_inside_an_article_is_left_out():
     links = "".join(f"<ul><li><a><b>k{i}</b></a></li></ul>" for i in range(40))
     text = main_text(f"<article><p>{LONG}</p><p>{LONG}</p>{links}<p>{LONG}</p></article>")
     assert text.count(LONG) == 3 and "k20" not in text
+
+
+def test_wrappers_with_names_of_surroundings_keep_the_article():
+    body = f"<p>{LONG}</p><p>{LONG}</p>" * 4
+    want = " ".join([LONG] * 8)
+    for start, end in (("<div class='layout has-sidebar'>", "</div>"), ("<article class='post no-comments social'>", "</article>"),
+                       ("<form id='aspnetForm'>", "</form>"), ("<form><div class='page widget'>", "</div></form>")):
+        assert main_text(f"<body>{AROUND}{start}{body}<div class='sidebar'>Buy now</div>{end}{AFTER}</body>") == want, start
+
+
+def test_short_paragraphs_of_an_article_stay():
+    short = [f"Short {i}." for i in range(20)]
+    page = f"<article><p>{LONG * 5}</p>" + "".join(f"<p>{s}</p>" for s in short) + f"<p>{LONG * 3}</p></article>"
+    assert main_text(page) == " ".join([LONG * 5, *short, LONG * 3])
