@@ -88,16 +88,21 @@ def _with_features(urls: DataFrame) -> DataFrame:
 
 
 class UrlModel:
-    """Boosted trees with the block rates of host suffixes, fitted on at most ``rows`` labelled URLs."""
+    """Boosted trees with the block rates of host suffixes.
+
+    The rates count all labelled rows; the trees are fitted on at most ``rows`` distinct URLs.
+    """
 
     def __init__(self, labelled: DataFrame, rows: int = 20_000, trees: int = 20, depth: int = 4):
         """``labelled`` holds (url, blocked); the sample is taken in hash order."""
-        sample = labelled.where("url is not null and blocked is not null").select(
+        known = labelled.where("url is not null and blocked is not null").select(
             "url", F.col("blocked").cast("double").alias("blocked")
         )
-        sample = sample.orderBy(F.xxhash64("url"), "url", "blocked").limit(rows)
-        self.sample = staged(_with_features(sample), "url-sample")
-        self.overall = self.sample.agg(F.avg("blocked")).first()[0]
+        domains = known.groupBy(_suffix(host_of(F.col("url")), 2).alias("_domain"))
+        self.domains = staged(domains.agg(F.sum("blocked").alias("_blocked"), F.count(F.lit(1)).alias("_rows")), "url-domains")
+        self.overall = self.domains.agg(F.sum("_blocked") / F.sum("_rows")).first()[0]
+        urls = known.groupBy("url").agg((F.avg("blocked") >= 0.5).cast("double").alias("blocked"))
+        self.sample = staged(_with_features(urls.orderBy(F.xxhash64("url"), "url").limit(rows)), "url-sample")
         self.model = None
         if self.overall is not None and 0 < self.overall < 1:
             training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(self._rated(self.sample))
@@ -106,11 +111,10 @@ class UrlModel:
 
     def _rated(self, df: DataFrame) -> DataFrame:
         """Add smoothed block rates of the host's last one and two labels."""
+        rate = (F.sum("_blocked") + F.lit(10.0 * self.overall)) / (F.sum("_rows") + 10)
+        counts = self.domains.withColumn("_suffix", _suffix(F.col("_domain"), 1))
         for key, name in (("_suffix", "suffix_rate"), ("_domain", "domain_rate")):
-            rate = (F.sum("blocked") + F.lit(10.0 * self.overall)) / (F.count(F.lit(1)) + 10)
-            # No more suffixes than rows in the bounded sample.
-            rates = F.broadcast(self.sample.groupBy(key).agg(rate.alias(name)))
-            df = df.join(rates, key, "left").fillna({name: self.overall})
+            df = df.join(counts.groupBy(key).agg(rate.alias(name)), key, "left").fillna({name: self.overall})
         return df
 
     def judge(self, urls: DataFrame) -> DataFrame:

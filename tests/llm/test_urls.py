@@ -33,3 +33,15 @@ def test_model_separates_held_out_urls(spark):
     model = UrlModel(df.where("id < 400"), trees=5)
     judged = model.judge(df.where("id >= 400").drop("blocked")).collect()
     assert sum(r.blocked == (r.id % 3 == 0) for r in judged) >= 0.97 * len(judged)
+
+
+def test_rates_count_rows_outside_the_sample(spark):
+    rows = [(f"http://d{i % 100}.org/{i}", i % 100 < 30) for i in range(1000)] + [("http://often.org/", False)] * 500
+    model = UrlModel(spark.createDataFrame(rows, "url string, blocked boolean"), rows=50, trees=2)
+    assert model.sample.count() == model.sample.select("url").distinct().count() == 50
+    keys = spark.createDataFrame([("org", f"d{i}.org") for i in range(100)], "_suffix string, _domain string")
+    for r in model._rated(keys).collect():
+        blocked = 10 * (int(r._domain[1:-4]) < 30)
+        assert abs(r.domain_rate - (blocked + 10 * 300 / 1500) / 20) < 1e-9
+    one_kind = UrlModel(spark.createDataFrame(rows, "url string, blocked boolean"), rows=1, trees=2)
+    assert one_kind.judge(keys.selectExpr("_domain as url")).count() == 100
