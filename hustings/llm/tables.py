@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +41,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     used inside a lambda even once per element.  A lambda variable is safe from it.
     """
     return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def finite(vector: str) -> Column:
+    """Whether a vector is there and holds neither null nor non-finite components."""
+    bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
+    return F.col(vector).isNotNull() & ~F.exists(vector, lambda x: F.coalesce(bad(x), F.lit(True)))
+
+
+def matrix(column: pa.ListArray, width: int, dtype: str) -> np.ndarray:
+    """An Arrow column of lists as rows of a matrix; shorter lists count as padded with zeros."""
+    sizes = np.diff(column.offsets.to_numpy())
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    if len(sizes) and (sizes == width).all():
+        return values.reshape(-1, width).astype(dtype)
+    out = np.zeros((len(sizes), width), dtype)
+    out[np.arange(width) < sizes[:, None]] = values
+    return out
