@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import engagement as eng
 from ..operators import features as fops
+from ..operators import forests
 from ..operators import modeling as mops
 from ..operators import profiling as pops
 from ..session import run_dir
@@ -199,21 +200,22 @@ def _search_once(spark: SparkSession, source: str, state: int, kind: str, as_of=
     kept under ``output`` (by default a new folder below the shared folder).
     """
     rows = usable_split_rows(spark, source, as_of, test_year)
-    weighted = kind == "tree"
     path = output or run_dir(spark, f"{kind}-model")
-    data, encoder, names = mops.prepare_training(rows, weighted=weighted, stage_dir=f"{path}/training")
+    data, encoder, names = mops.prepare_training(rows, weighted=kind == "tree", stage_dir=f"{path}/training")
     if kind == "tree":
         settings = mops.grid_settings(dict(grid) if grid else mops.TREE_GRID)
         est = mops.sampled_tree(weighted=True)
         maps, index = mops.tree_param_maps(est, settings)
+        scores = mops.cross_validate(data, est, maps, parallelism)
+        setting, best = mops.best_setting(settings, scores, index)
+        model = mops.refit(data, est, maps[best])
+        model.write().overwrite().save(f"{path}/model")
     else:
         settings = mops.grid_settings(dict(grid) if grid else mops.FOREST_GRID)
-        est = mops.forest_estimator()
-        maps, index = mops.forest_param_maps(est, settings)
-    scores = mops.cross_validate(data, est, maps, parallelism)
-    setting, best = mops.best_setting(settings, scores, index)
-    model = mops.refit(data, est, maps[best])
-    model.write().overwrite().save(f"{path}/model")
+        index = list(range(len(settings)))
+        scores = forests.search_forests(data, settings, run_dir(spark, "fold-forests"))
+        setting, best = mops.best_setting(settings, scores, index)
+        model = forests.refit_forest(data, setting, path)
     # Encoder and classifier together score new rows.
     PipelineModel(stages=[encoder, model]).write().overwrite().save(f"{path}/pipeline")
     mops.record_setting(spark, path, setting, scores[best])
