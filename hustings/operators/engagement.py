@@ -49,14 +49,16 @@ def normalize_party(candidacies: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def candidacy_profile(
-    candidates: DataFrame, candidacies: DataFrame, aliases: DataFrame, elections: DataFrame
+    candidates: DataFrame, candidacies: DataFrame, aliases: DataFrame, elections: DataFrame,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """Civil status, party and election context of each matching candidacy.
 
     One row per candidacy row that matches a candidate, an exact alias label
     and an election; repeated candidacy rows stay repeated.
     ``parti_vainqueur_presidentielles`` is 1 when the latest party label is
-    the election's winning party, else 0 (also for null).
+    the election's winning party, else 0 (also for null).  ``also`` names columns
+    of the candidacies to keep in front.
     """
     c = candidates.select(
         F.col("id").alias("id_candidat"), "prenom", "nom", "sexe", "date_naissance",
@@ -74,6 +76,7 @@ def candidacy_profile(
     )
     winner = F.when(F.col("nom_derniere_election") == F.col("_winner"), 1).otherwise(0)
     return joined.select(
+        *also,
         *[
             winner.alias(n) if n == "parti_vainqueur_presidentielles" else F.col(n)
             for n in schemas.PROFILE_COLUMNS
@@ -228,14 +231,16 @@ def feature_table(
     aliases: DataFrame,
     elections: DataFrame,
     archived: DataFrame,
+    also: tuple[str, ...] = (),
 ) -> DataFrame:
     """The 58-column model input: each candidacy's profile and its statistics.
 
     Two candidacies of one candidate in one year share one set of statistics.
+    ``also`` names columns of the candidacies to keep in front.
     """
-    profile = candidacy_profile(candidates, candidacies, aliases, elections)
+    profile = candidacy_profile(candidates, candidacies, aliases, elections, also)
     stats = candidate_scope_stats(candidates, account_scope_stats(archived, elections))
-    return attach_stats(profile, stats, schemas.PROFILE_COLUMNS)
+    return attach_stats(profile, stats, [*also, *schemas.PROFILE_COLUMNS])
 
 
 def post_counts(engagement: DataFrame) -> DataFrame:

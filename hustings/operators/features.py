@@ -51,10 +51,10 @@ def add_account_tenure(candidates: DataFrame, candidacies: DataFrame, elections:
     )
 
 
-def prepare_model_input(features: DataFrame, as_of, keep_keys: bool = False) -> DataFrame:
+def prepare_model_input(features: DataFrame, as_of, keep_keys: bool = False, also: tuple[str, ...] = ()) -> DataFrame:
     """Model rows: derived age, account flag and tenure; unused columns dropped; label as 0/1.
 
-    ``keep_keys`` also keeps ``id_candidat`` in front, to identify rows.
+    ``keep_keys`` also keeps ``id_candidat`` in front, to identify rows, and ``also`` the columns it names.
     """
     derived = {
         "age": completed_years("date_naissance", _date(as_of)),
@@ -62,7 +62,7 @@ def prepare_model_input(features: DataFrame, as_of, keep_keys: bool = False) ->
         "xp_twitter": account_tenure(),
         LABEL: F.col(LABEL).cast("int"),
     }
-    keys = ["id_candidat"] if keep_keys else []
+    keys = [*also, *(["id_candidat"] if keep_keys else [])]
     return features.select(*keys, *[derived[c].alias(c) if c in derived else F.col(c) for c in MODEL_INPUT_COLUMNS])
 
 

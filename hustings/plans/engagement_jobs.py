@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import attention, collection
 from ..operators import engagement as eng
 from ..session import run_dir
 from ..sources.delimited import read_feature_table, write_feature_table
@@ -99,3 +100,11 @@ def posts_on_topic(spark: SparkSession, source: str) -> DataFrame:
     c, cy, e = inputs.candidates(spark, source), inputs.candidacies(spark, source), inputs.elections(spark, source)
     anchors = eng.candidacy_anchors(c, cy, e, with_account_only=True)
     return eng.posts_on_topic(anchors, inputs.archived(spark, source), e)
+
+
+def candidate_attention_rank(spark: SparkSession, source: str) -> DataFrame:
+    """How much attention each candidate's account gets from the others before each election."""
+    elections = inputs.elections(spark, source)
+    accounts = collection.election_pairs(inputs.candidates(spark, source), inputs.candidacies(spark, source), elections)
+    links = attention.mention_links(inputs.archived(spark, source), elections, accounts)
+    return attention.attention_scores(links, accounts)

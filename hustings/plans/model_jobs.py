@@ -225,6 +225,14 @@ def _search_once(spark: SparkSession, source: str, state: int, kind: str, as_of=
     }
 
 
+def best_tree_path(spark: SparkSession, source: str, as_of=None, test_year: int | None = None) -> str:
+    """The folder of the best tree: ``model``, ``pipeline`` (with the encoding) and ``setting``."""
+    # The defaults share the search of the other tree jobs.
+    if test_year == default_test_year(spark, source):
+        test_year = None
+    return _search(spark, source, "tree", **{k: v for k, v in (("as_of", as_of), ("test_year", test_year)) if v})["path"]
+
+
 def cross_validate_tree(spark: SparkSession, source: str) -> DataFrame:
     """Mean positive-class F1 over five stratified folds for every tree setting."""
     s = _search(spark, source, "tree")
