@@ -8,6 +8,7 @@ Gaussian smooths the ratios so that short lines amid text stay with it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,6 +30,7 @@ _AROUND = set("ad ads advert adverts advertisement advertising sponsor sponsored
               "respond replies related recommended pagination pager toolbar".split())
 _BODY = {"article", "main"}
 _HEADINGS = {f"h{i}" for i in range(1, 7)}
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _WORD = re.compile(r"[A-Za-z][a-z]*|[A-Z]+")
 _SIGMA = 1.5
 #: Lines in an article are prose rather than links from so many characters a tag, or with so few tags.
@@ -43,6 +45,7 @@ class _Line:
     heading: bool
     tags: int
     marks: tuple[int, ...]
+    in_table: bool
     parts: list[str] = field(default_factory=list)
 
 
@@ -52,6 +55,7 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, bool, bool]] = []
+        self.names: Counter[str] = Counter()
         #: Open elements that may be around the content, and those that hold its title.
         self.marks: tuple[int, ...] = ()
         self.marked = 0
@@ -79,6 +83,7 @@ class _Lines(HTMLParser):
         return any(w.lower() in _AROUND for w in _WORD.findall(f"{given.get('class') or ''} {given.get('id') or ''}"))
 
     def _count(self, tag: str, by: int) -> None:
+        self.names[tag] += by
         if tag in _BODY:
             self.depth_of_body += by
         elif tag == "header":
@@ -122,7 +127,7 @@ class _Lines(HTMLParser):
         self.tags += not self.outside
         if tag not in _INLINE:
             self.fresh = True
-        if any(t == tag for t, *_ in reversed(self.open)):
+        if self.names[tag]:
             while self.open[-1][0] != tag:
                 self._close()
             self._close()
@@ -134,7 +139,7 @@ class _Lines(HTMLParser):
         if self.fresh or not self.lines:
             if not data.strip():
                 return
-            self.lines.append(_Line(self.body, self.headings > 0, self.tags, self.marks))
+            self.lines.append(_Line(self.body, self.headings > 0, self.tags, self.marks, self.names["table"] > 0))
             self.fresh, self.tags = False, 0
         self.lines[-1].parts.append(data)
 
@@ -173,12 +178,16 @@ def main_text(html: str | None) -> str:
     """The content of a page as one line of text; empty for null and for pages without text.
 
     The smoothed ratios choose lines all over the page.  Article and main elements
-    are a hint: in them, plain prose and lines near chosen ones stay too, and text outside them
+    are a hint: in them, plain prose, tables and lines near chosen ones stay too, and text outside them
     counts only if there is more of it.  Outside, all from the first content line
     to the last is taken, with the headings right before.
     """
     parser = _Lines()
-    parser.feed(html or "")
+    page = html or ""
+    # A tag that never ends holds no text, and looking for its end again and again takes very long.
+    ended = page.rfind(">") + 1
+    broken = _TAG_START.search(page, ended)
+    parser.feed(page[: broken.start()] if broken else page)
     parser.close()
     lines = [(x, " ".join("".join(x.parts).split())) for x in parser.lines]
     lines = _without_surroundings(lines, parser.titled)
@@ -189,8 +198,9 @@ def main_text(html: str | None) -> str:
     ratios = size / tags
     chosen = content_lines(ratios)
     bodies = np.array([x.body for x, _ in lines])
+    tables = np.array([x.in_table for x, _ in lines])
     inside = chosen & (bodies > 0)
-    kept = np.isin(bodies, bodies[inside]) & ((ratios >= _PROSE) | (tags <= _PLAIN_TAGS))
+    kept = np.isin(bodies, bodies[inside]) & ((ratios >= _PROSE) | (tags <= _PLAIN_TAGS) | tables)
     reach = int(3 * _SIGMA)
     for step in range(-reach, reach + 1):
         places = np.flatnonzero(inside) + step

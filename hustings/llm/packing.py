@@ -13,7 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
-from unicodedata import is_normalized
+from unicodedata import is_normalized, normalize
 
 import numpy as np
 import pandas as pd
@@ -113,6 +113,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     return pieces.join(placed, "_row").select(*[c for c in pieces.columns if c != "_row"], "_place.*")
 
 
+def _stays_letter(letter: str) -> bool:
+    """Whether folding and composing leave a letter as one letter, not as a letter with a mark behind it."""
+    folded = normalize("NFC", letter.lower())
+    return len(folded) == 1 and folded.isalpha()
+
+
 class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
@@ -147,7 +153,7 @@ class TextEncoder:
         if (ids := self.known.get(word)) is not None:
             return ids
         if self.simple and "\u03a3" not in word:
-            if word[-1:] in _STOPS and word[-2:-1].isalpha():
+            if word[-1:] in _STOPS and _stays_letter(word[-2:-1]):
                 ids = self._word(word[:-1]) + self._word(word[-1])
             elif word.isalpha() and is_normalized("NFC", word):
                 low = word.lower()
@@ -190,7 +196,9 @@ def tokenize_pieces(
     kind = docs.schema[key].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _ENCODERS.setdefault((tokenizer_path, by_word), TextEncoder(tokenizer_path, by_word))
+        if (tokenizer_path, by_word) not in _ENCODERS:
+            _ENCODERS[tokenizer_path, by_word] = TextEncoder(tokenizer_path, by_word)
+        encoder = _ENCODERS[tokenizer_path, by_word]
         end, width = array("I", [end_id]).tobytes(), 4 * capacity
         for batch in batches:
             rows = []

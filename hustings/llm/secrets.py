@@ -147,10 +147,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
-def document_secrets(spark: SparkSession, source: str) -> DataFrame:
-    """Counts per kind, a digest and the list of secret spans of every document of the source folder."""
+def document_secrets(spark: SparkSession, source: str, ledger_path: str | None = None) -> DataFrame:
+    """Counts per kind, a digest and the list of secret spans of every document of the source folder.
+
+    With a lasting ``ledger_path`` later runs scan only texts that no earlier run has seen.
+    """
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    found = scan_versions(docs, run_dir(spark, "secret-ledger"))
+    found = scan_versions(docs, ledger_path or run_dir(spark, "secret-ledger"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
         "doc_id", count("assign"), count("access"), count("hex"),

@@ -90,7 +90,8 @@ def _with_features(urls: DataFrame) -> DataFrame:
 class UrlModel:
     """Boosted trees with the block rates of host suffixes.
 
-    The rates count all labelled rows; the trees are fitted on at most ``rows`` distinct URLs.
+    The rates count all labelled rows.  The trees are fitted on at most ``rows`` distinct URLs of one
+    half, with the rates of the other half: a URL's own label is never among what they learn from.
     """
 
     def __init__(self, labelled: DataFrame, rows: int = 20_000, trees: int = 20, depth: int = 4):
@@ -98,20 +99,25 @@ class UrlModel:
         known = labelled.where("url is not null and blocked is not null").select(
             "url", F.col("blocked").cast("double").alias("blocked")
         )
-        domains = known.groupBy(_suffix(host_of(F.col("url")), 2).alias("_domain"))
-        self.domains = staged(domains.agg(F.sum("blocked").alias("_blocked"), F.count(F.lit(1)).alias("_rows")), "url-domains")
-        self.overall = self.domains.agg(F.sum("_blocked") / F.sum("_rows")).first()[0]
-        urls = known.groupBy("url").agg((F.avg("blocked") >= 0.5).cast("double").alias("blocked"))
+        half = F.pmod(F.xxhash64(F.lit("half"), "url"), F.lit(2))
+        other = lambda c: F.when(half == 0, c)
+        domains = known.groupBy(_suffix(host_of(F.col("url")), 2).alias("_domain")).agg(
+            F.sum("blocked").alias("_blocked"), F.count(F.lit(1)).alias("_rows"),
+            F.coalesce(F.sum(other(F.col("blocked"))), F.lit(0.0)).alias("_half_blocked"), F.count(other(F.lit(1))).alias("_half_rows"),
+        )
+        self.domains = staged(domains, "url-domains")
+        self.overall = known.agg(F.avg("blocked")).first()[0]
+        urls = known.where(half == 1).groupBy("url").agg((F.avg("blocked") >= 0.5).cast("double").alias("blocked"))
         self.sample = staged(_with_features(urls.orderBy(F.xxhash64("url"), "url").limit(rows)), "url-sample")
         self.model = None
-        if self.overall is not None and 0 < self.overall < 1:
-            training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(self._rated(self.sample))
+        if self.sample.select("blocked").distinct().count() == 2:
+            training = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(self._rated(self.sample, "_half"))
             trainer = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=1)
             self.model = trainer.fit(staged(training.select("features", "blocked").repartition(4), "url-training"))
 
-    def _rated(self, df: DataFrame) -> DataFrame:
-        """Add smoothed block rates of the host's last one and two labels."""
-        rate = (F.sum("_blocked") + F.lit(10.0 * self.overall)) / (F.sum("_rows") + 10)
+    def _rated(self, df: DataFrame, counts_of: str = "") -> DataFrame:
+        """Add smoothed block rates of the host's last one and two labels, from all labelled rows or one half."""
+        rate = (F.sum(f"{counts_of}_blocked") + F.lit(10.0 * self.overall)) / (F.sum(f"{counts_of}_rows") + 10)
         counts = self.domains.withColumn("_suffix", _suffix(F.col("_domain"), 1))
         for key, name in (("_suffix", "suffix_rate"), ("_domain", "domain_rate")):
             df = df.join(counts.groupBy(key).agg(rate.alias(name)), key, "left").fillna({name: self.overall})
@@ -120,10 +126,10 @@ class UrlModel:
     def judge(self, urls: DataFrame) -> DataFrame:
         """Add ``blocked``: the model's verdict on ``url``.
 
-        Labels of one kind give that verdict to all; without labels nothing is blocked.
+        If all sampled labels are of one kind, the more frequent label goes to all; without labels nothing is blocked.
         """
         if self.model is None:
-            return urls.withColumn("blocked", F.lit(bool(self.overall)))
+            return urls.withColumn("blocked", F.lit((self.overall or 0) > 0.5))
         packed = urls.select(F.struct(*urls.columns).alias("_row"), "url")
         rated = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(self._rated(_with_features(packed)))
         judged = self.model.transform(rated.select("_row", "features"))

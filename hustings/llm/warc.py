@@ -10,6 +10,7 @@ files are read through.
 from __future__ import annotations
 
 import json
+import re
 import struct
 import uuid
 import zlib
@@ -34,7 +35,8 @@ _HEADERS = {
     "record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI", "date": "WARC-Date",
     "payload_digest": "WARC-Payload-Digest", "payload_length": "X-Payload-Length", "refers_to": "WARC-Refers-To",
 }
-_MANIFEST = "_archives.json"
+#: Each write leaves one list of its files; readers follow all of them.
+_LIST = re.compile(r"_archives-[0-9a-f]+\.json")
 _ROLL = 64 << 20
 _READ = 1 << 16
 
@@ -48,6 +50,8 @@ def encode_record(row: Row, level: int = 1) -> bytes:
     payload = row.payload or b""
     names = {k: str(row[k]).replace("\r", "").replace("\n", "") for k in _HEADERS if row[k] is not None}
     lines = [f"{_HEADERS[k]}: {v}" for k, v in names.items()]
+    if row.record_type == "revisit":
+        lines.append("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(payload)}"]).encode() + b"\r\n\r\n"
     body = head + payload + b"\r\n\r\n"
     packer = zlib.compressobj(level, zlib.DEFLATED, -15)
@@ -149,12 +153,13 @@ class WarcReader(DataSourceReader):
         system, path = _located(self.path)
         if system.get_file_info(path).type == fs.FileType.File:
             return [ArchiveFile(path)]
-        manifest = f"{path}/{_MANIFEST}"
-        if system.get_file_info(manifest).type == fs.FileType.File:
-            with system.open_input_stream(manifest) as f:
-                names = json.loads(f.read())
-        else:
-            found = system.get_file_info(fs.FileSelector(path))
+        found = system.get_file_info(fs.FileSelector(path))
+        lists = sorted(x.base_name for x in found if _LIST.fullmatch(x.base_name))
+        names = []
+        for written in lists:
+            with system.open_input_stream(f"{path}/{written}") as f:
+                names += json.loads(f.read())
+        if not lists:
             names = sorted(x.base_name for x in found if x.base_name.endswith((".warc", ".warc.gz")))
         return [ArchiveFile(f"{path}/{n}") for n in names]
 
@@ -174,7 +179,7 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceWriter):
-    """Files of about 64 MB; only those of committed tasks enter the list that readers follow."""
+    """Files of about 64 MB; only those of committed tasks enter the write's list, which readers follow."""
 
     def __init__(self, path: str):
         self.path = path
@@ -198,7 +203,7 @@ class WarcWriter(DataSourceWriter):
     def commit(self, messages: list[Written | None]) -> None:
         system, path = _located(self.path)
         system.create_dir(path, recursive=True)
-        with system.open_output_stream(f"{path}/{_MANIFEST}") as f:
+        with system.open_output_stream(f"{path}/_archives-{uuid.uuid4().hex}.json") as f:
             f.write(json.dumps(sorted(n for m in messages if m for n in m.names)).encode())
 
 
@@ -236,25 +241,27 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, that with the
     smallest page_id keeps the payload and the others refer to it.  A null html
-    is an empty payload.  Repeated rows of one page_id all keep the payload.
+    is an empty payload.  Repeated rows of one page_id all keep the payload, and a
+    page_id with several payloads gives a record for each.  Pages without page_id
+    revisit others but are never referred to.
     """
     register(pages.sparkSession)
     content = F.coalesce("html", F.lit("")).cast("binary")
     found = pages.select("page_id", F.col("url").alias("target_uri"), content.alias("payload"), F.sha1(content).alias("_sha"))
     # Only keys meet here; the payload stays where it was read until its page is known to repeat another.
     first = found.groupBy("_sha").agg(F.min("page_id").alias("_first"), F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    repeats = found.select("page_id", "_sha").join(first, "_sha").where("page_id <> _first").select(
-        F.col("page_id").alias("_page"), "_first"
+    repeats = found.select("page_id", "_sha").join(first, "_sha").where("not page_id <=> _first").select(
+        F.col("page_id").alias("_page"), F.col("_sha").alias("_same"), "_first"
     ).distinct()
     long_enough = F.octet_length("payload") >= min_revisit_bytes
-    marked = found.join(repeats, F.col("page_id") == F.col("_page"), "left").withColumn(
+    marked = found.join(repeats, F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("_sha") == F.col("_same")), "left").withColumn(
         "_first", F.when(long_enough, F.col("_first"))
     )
 
     revisit = F.col("_first").isNotNull()
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
     marked.select(
-        name(F.coalesce("page_id", F.lit(-1))).alias("record_id"),
+        name(F.coalesce(F.col("page_id").cast("string"), F.lit("none"))).alias("record_id"),
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), "target_uri",
         F.lit("1970-01-01T00:00:00Z").alias("date"), F.concat(F.lit("sha1:"), _base32(F.col("_sha"))).alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_length"), name(F.col("_first")).alias("refers_to"),
@@ -273,7 +280,7 @@ def archived_pages(spark: SparkSession, source: str) -> DataFrame:
     """Archive every page of the source folder and list the records read back."""
     path = run_dir(spark, "archives")
     archive_pages(spark.read.parquet(f"{source}/pages.parquet"), path)
-    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).cast("long")
+    page = lambda c: F.regexp_extract(c, r"<urn:page:(-?\d+)>", 1).try_cast("long")
     return read_archives(spark, path, payload=False).select(
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",

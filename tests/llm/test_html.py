@@ -1,5 +1,7 @@
 """The pages are made up."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from hustings.llm.html import extract_text, main_text
@@ -57,3 +59,16 @@ def test_short_paragraphs_of_an_article_stay():
     short = [f"Short {i}." for i in range(20)]
     page = f"<article><p>{LONG * 5}</p>" + "".join(f"<p>{s}</p>" for s in short) + f"<p>{LONG * 3}</p></article>"
     assert main_text(page) == " ".join([LONG * 5, *short, LONG * 3])
+
+
+def test_tables_of_an_article_stay_whole():
+    cells = "".join(f"<tr><td><a href='#'><b>k{i}</b></a></td><td><i><a>v{i}</a></i></td></tr>" for i in range(40))
+    text = main_text(f"<body>{AROUND}<article><p>{LONG}</p><p>{LONG}</p><table>{cells}</table><p>{LONG}</p></article>{AFTER}</body>")
+    assert text == " ".join([LONG, LONG, *[f"k{i} v{i}" for i in range(40)], LONG])
+
+
+def test_broken_markup_takes_no_longer_than_its_size():
+    start = time.monotonic()
+    assert main_text("<p>Some text a < b " + "<a " * 350_000) == "Some text a < b"
+    assert main_text("<div>" * 40_000 + "x" + "</b>" * 40_000) == "x"
+    assert time.monotonic() - start < 20

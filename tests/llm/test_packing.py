@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hustings.llm.packing import fullest, pack_pieces, plan_sequences, tokenize_pieces
+from hustings.llm.packing import TextEncoder, fullest, pack_pieces, plan_sequences, tokenize_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -49,3 +49,15 @@ def test_pieces_round_trip_and_fill_sequences_without_gaps(spark, by_word):
         assert rows["offset"].tolist() == [0, *rows["length"].cumsum()[:-1]] and rows["length"].sum() <= 2048
     assert packed["sequence_id"].nunique() <= packed["length"].sum() // 2048 + 2
     assert pack_pieces(tokenize_pieces(docs.limit(0), PATH)).count() == 0
+
+
+def test_words_of_all_scripts_get_the_tokenizers_ids():
+    """Every letter, alone and behind another, before each kind of stop."""
+    letters = [c for c in map(chr, range(0x250, 0x3100)) if c.isalpha()]
+    letters += [c for c in map(chr, [*range(0xC0, 0x250), *range(0xF900, 0xFB50), *range(0xAC00, 0xAC80), *range(0x1D400, 0x1D480)]) if c.isalpha()]
+    rng = random.Random(9)
+    words = [w + stop for c in letters for w, stop in ((c, rng.choice(",.;:!?")), (rng.choice(letters) + c, rng.choice(",.;:!?")))]
+    words += ["TAK\u0130,", "\u0906\u0935\u093e\u095b,", "\u0130", "A\u0301,"]
+    encoder, whole = TextEncoder(PATH, by_word=True), Tokenizer.from_file(PATH)
+    wrong = [w for w in words if array("I", encoder.encode(w)).tolist() != whole.encode(w, add_special_tokens=False).ids]
+    assert wrong == []

@@ -45,3 +45,16 @@ def test_rates_count_rows_outside_the_sample(spark):
         assert abs(r.domain_rate - (blocked + 10 * 300 / 1500) / 20) < 1e-9
     one_kind = UrlModel(spark.createDataFrame(rows, "url string, blocked boolean"), rows=1, trees=2)
     assert one_kind.judge(keys.selectExpr("_domain as url")).count() == 100
+
+
+def test_unseen_domains_are_judged_by_their_features(spark):
+    """Each URL has a domain of its own and one label in ten is wrong, so domain rates tell nothing."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(3000):
+        bad = rng.random() < 0.35
+        path = f"{rng.randint(10**6, 10**9)}?a={i}&b=2" if bad else "/".join(rng.choices(["news", "about", "sport"], k=2))
+        rows.append((i, f"http://d{i}.org/{path}", bad, bad != (rng.random() < 0.1)))
+    df = spark.createDataFrame(rows, "id long, url string, bad boolean, blocked boolean")
+    judged = UrlModel(df.where("id < 2000"), trees=5).judge(df.where("id >= 2000").drop("blocked"))
+    assert judged.where("bad = blocked").count() >= 0.95 * 1000

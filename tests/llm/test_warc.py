@@ -1,4 +1,5 @@
 import base64
+import glob
 import gzip
 import hashlib
 import os
@@ -6,9 +7,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from hustings.llm.warc import archive_pages, read_archives
+from hustings.llm.warc import archive_pages, archived_pages, read_archives
 from hustings.session import run_dir
 
+from ..helpers import sf_dir
+
 
 def test_pages_come_back_with_revisits(spark):
     pages = [(5, "http://a/é", "same ü"), (3, "http://b", "same ü"), (4, None, None), (6, "u", ""), (9, "v", "x" * 300_000),
@@ -53,3 +56,40 @@ def test_foreign_archives_without_member_lengths(spark):
     got = {r.record_id: bytes(r.payload) for r in read_archives(spark, folder).collect()}
     assert got == {f"<urn:{i}>": bodies[i % 3] for i in range(6)}
     assert read_archives(spark, folder, payload=False).count() == 6
+
+
+def test_later_writes_add_records(spark):
+    path = run_dir(spark, "warc-test")
+    for i in range(2):
+        archive_pages(spark.createDataFrame([(i, "u", f"text {i}")], "page_id long, url string, html string"), path)
+    assert sorted(bytes(r.payload) for r in read_archives(spark, path).collect()) == [b"text 0", b"text 1"]
+
+
+def test_repeated_and_missing_page_ids_lose_nothing(spark):
+    path = run_dir(spark, "warc-test")
+    rows = [(1, "a", "same"), (3, "b", "same"), (3, "c", "other"), (None, "d", "same"), (None, "e", "own"), (-1, "f", "minus")]
+    archive_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    got = {r.target_uri: (r.record_id, r.record_type, r.refers_to, bytes(r.payload)) for r in read_archives(spark, path).collect()}
+    assert got == {
+        "a": ("<urn:page:1>", "response", None, b"same"), "b": ("<urn:page:3>", "revisit", "<urn:page:1>", b""),
+        "c": ("<urn:page:3>", "response", None, b"other"), "d": ("<urn:page:none>", "revisit", "<urn:page:1>", b""),
+        "e": ("<urn:page:none>", "response", None, b"own"), "f": ("<urn:page:-1>", "response", None, b"minus"),
+    }
+    archives = "".join(gzip.open(f).read().decode() for f in glob.glob(f"{path.removeprefix('file:')}/*.warc.gz"))
+    assert archives.count("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest") == 2
+
+
+def test_query_returns_plain_digests(spark):
+    folder = sf_dir("sf0.001")
+    pages = spark.read.parquet(f"{folder}/pages.parquet").collect()
+    first = {}
+    for p in sorted(pages, key=lambda p: p.page_id):
+        first.setdefault(p.html or "", p.page_id)
+    want = set()
+    for p in pages:
+        data, origin = (p.html or "").encode(), first[p.html or ""]
+        digest = base64.b32encode(hashlib.sha1(data).digest()).decode()
+        want.add((p.page_id, len(data), digest, *(("response", None) if origin == p.page_id else ("revisit", origin))))
+    got = archived_pages(spark, folder)
+    assert got.columns == ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    assert set(map(tuple, got.collect())) == want
