@@ -7,7 +7,7 @@ the last return the columns of ``docs``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hustings.llm.packing import pack_table
@@ -25,16 +25,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: that with the smallest id.
+    """One document of each near-duplicate group: that with the smallest id, or any if none has one.
 
-    Rows that repeat this id count as one.  Documents without id cannot be told
-    apart, so they all stay.
+    Rows are told apart by a number written with them, so a repeated or missing id neither
+    hides a text nor keeps a copy.
     """
-    groups = group_near_duplicates(docs.where("doc_id is not null"))
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    chosen = docs.join(kept, "doc_id", "left_semi").withColumn("_nth", F.row_number().over(first)).where("_nth = 1")
-    return chosen.select(*docs.columns).union(docs.where("doc_id is null"))
+    rows = staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_near_duplicates(rows, key="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    chosen = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("_first"))
+    return rows.join(chosen.select("_first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
