@@ -156,9 +156,14 @@ def collection_plan(
     candidates: DataFrame, candidacies: DataFrame, elections: DataFrame, archived: DataFrame
 ) -> DataFrame:
     """Each pair to collect with its window, high-water mark and resume start."""
+    return plan_from_marks(candidates, candidacies, elections, high_water_marks(stored_posts(archived)))
+
+
+def plan_from_marks(candidates: DataFrame, candidacies: DataFrame, elections: DataFrame, marks: DataFrame) -> DataFrame:
+    """The same plan from known marks (id_twitter, year, mark)."""
     pairs = election_pairs(candidates, candidacies, elections)
     windows = collection_windows(elections)
-    marks = high_water_marks(stored_posts(archived)).withColumnRenamed("year", "annee")
+    marks = marks.withColumnRenamed("year", "annee")
     plan = pairs.join(windows, "annee", "inner").join(marks, ["id_twitter", "annee"], "left")
     return plan.select(
         "id_twitter", "annee", "window_start", "window_end", "mark", resume_start().alias("fetch_start")

@@ -95,3 +95,26 @@ def stream_engagement_features(spark: SparkSession, source: str, state: str | No
     current = spark.read.parquet(f"{stats}/v={latest or 0}")
     anchors = eng.candidacy_anchors(candidates, candidacies, elections, aliases)
     return eng.attach_stats(anchors, eng.candidate_scope_stats(candidates, current), eng.ENGAGEMENT_LEADING)
+
+
+def current_collection_plan(spark: SparkSession, source: str, state: str) -> DataFrame:
+    """The fetch plan as of the last batch of :func:`stream_collection_plan` in ``state``."""
+    marks = ingest.read_marks(spark, f"{state}/marks")
+    return cops.plan_from_marks(inputs.candidates(spark, source), inputs.candidacies(spark, source), inputs.elections(spark, source), marks)
+
+
+def stream_collection_plan(spark: SparkSession, source: str, state: str | None = None, on_batch=None) -> DataFrame:
+    """The fetch plan kept current while API pages land, read as a stream.
+
+    ``state`` holds one mark per account and election and the stream's checkpoint; a later call with the
+    same folder goes on from there.  ``on_batch(batch_id)`` runs after every batch, when
+    :func:`current_collection_plan` already includes it.
+    """
+    state = state or run_dir(spark, "stream-plan")
+    marks = f"{state}/marks"
+    if not table_exists(spark, marks):
+        cops.high_water_marks(cops.stored_posts(inputs.archived(spark, source))).write.parquet(f"{marks}/v=0")
+    landing, glob = page_landing(spark, source)
+    for _ in range(2):
+        _run(ingest.start_marks(spark, landing, marks, f"{state}/checkpoint", inputs.elections(spark, source), glob=glob, on_batch=on_batch))
+    return current_collection_plan(spark, source, state)

@@ -87,6 +87,11 @@ API_PAGES = struct(
     ("result_count", I), ("next_token", S), ("data", T.ArrayType(POST)),
 )
 ARCHIVE_LISTING = struct(("path", S), ("length", L), ("modification_time", TS))
+# One line of the official result lists.
+OFFICIAL_RESULTS = struct(
+    ("id", L), ("annee", I), ("code_circonscription", S), ("prenom", S), ("nom", S),
+    ("date_naissance", S), ("nuance", S), ("voix", I),
+)
 
 RAW_TABLES = {
     "candidats": RAW_CANDIDATES,
@@ -96,6 +101,7 @@ RAW_TABLES = {
     "tweets_archives": ARCHIVED_POSTS,
     "pages_api": API_PAGES,
     "fichiers_archives": ARCHIVE_LISTING,
+    "resultats_officiels": OFFICIAL_RESULTS,
 }
 
 # ------------------------------------------------------------- typed tables

@@ -53,6 +53,10 @@ def archive_listing(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, "fichiers_archives")
 
 
+def official_results(spark: SparkSession, source: str) -> DataFrame:
+    return read_table(spark, source, "resultats_officiels")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds parquet files at a path, on whatever file system it lies."""
     try:

@@ -152,3 +152,37 @@ def refresh_account_stats(spark: SparkSession, target: str, stats: str, touched:
         old = spark.read.parquet(f"{stats}/v={version - 1}")
         old.join(accounts, "author_id", "left_anti").unionByName(fresh).write.mode("overwrite").parquet(out)
     return out
+
+
+# ------------------------------------------------------------- fetch plan
+MARKS = "id_twitter bigint, year int, mark timestamp"
+
+
+def read_marks(spark: SparkSession, marks: str, version: int | None = None) -> DataFrame:
+    """One mark per account and election, as of a version (by default the latest)."""
+    if version is None:
+        version = spark.read.schema(f"{MARKS}, v int").parquet(marks).agg(F.max("v")).first()[0]
+    return spark.read.schema(MARKS).parquet(f"{marks}/v={version or 0}")
+
+
+def start_marks(
+    spark: SparkSession, landing: str, marks: str, checkpoint: str, elections: DataFrame,
+    glob: str = "*.parquet", available_now: bool = True, max_files: int = 64, on_batch=None,
+) -> StreamingQuery:
+    """Move each archive's high-water mark with the landed posts of its collection window.
+
+    A batch reads the marks of the version before it and writes its own, so a retried batch
+    writes the same marks again; posts are never kept.
+    """
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        landed = cops.high_water_marks(_keep_in_window(cops.landed_posts(batch), elections))
+        known = read_marks(spark, marks, batch_id).unionByName(landed)
+        known.groupBy("id_twitter", "year").agg(F.max("mark").alias("mark")).write.mode("overwrite").parquet(f"{marks}/v={batch_id + 1}")
+        if on_batch is not None:
+            on_batch(batch_id)
+
+    stream = read_page_stream(spark, landing, glob, max_files)
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
+    return writer.start()
