@@ -182,12 +182,15 @@ def top_hashtags_per_election(archived: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("annee", F.col("rank").cast("int").alias("rank"), "tag", "posts")
 
 
-def distinct_tagged_authors_approx(archived: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct accounts per tag (HyperLogLog++ with relative error ``rsd``)."""
+def distinct_tagged_authors_approx(archived: DataFrame, sketch_size: int = 14) -> DataFrame:
+    """Estimated distinct accounts per tag, within about 1 % (one standard error) at the default size.
+
+    Sketches grow with what they hold, so the many tags with few accounts stay small.
+    """
     rows = archived.select(F.explode(upper_hashtags("entities")).alias("tag"), "author_id").where(
         F.col("tag").isNotNull()
     )
-    return rows.groupBy("tag").agg(F.approx_count_distinct("author_id", rsd).alias("accounts"))
+    return rows.groupBy("tag").agg(F.hll_sketch_estimate(F.hll_sketch_agg("author_id", F.lit(sketch_size))).alias("accounts"))
 
 
 def candidate_posts_tags(candidates: DataFrame, archived: DataFrame) -> DataFrame:
@@ -210,7 +213,8 @@ def candidate_posts_tags(candidates: DataFrame, archived: DataFrame) -> DataFram
     matched = accounts.join(per_post, accounts["id_twitter"] == per_post["author_id"], "inner").select(
         "id", "id_twitter", "tweet_id", "tag"
     )
-    authors = per_post.select(F.col("author_id").alias("id_twitter")).distinct()
+    # Taken from two columns of the archive, so the posts are grouped only once.
+    authors = archived.where(digits_to_long("id").isNotNull()).select(F.col("author_id").alias("id_twitter")).distinct()
     silent = accounts.join(authors, "id_twitter", "left_anti")
     no_account = candidates.where(F.col("id_twitter").isNull()).select("id", "id_twitter")
     gaps = silent.select("id", "id_twitter").unionByName(no_account).select(

@@ -25,11 +25,11 @@ def test_window_bounds(spark):
 
 def test_resume_start_rules(spark):
     start, end = dt.datetime(2022, 4, 11), dt.datetime(2022, 6, 11, 23, 59, 59)
-    marks = [dt.datetime(2022, 6, 10, 20, 16, 15), start, end, None, dt.datetime(2022, 7, 1)]
+    marks = [dt.datetime(2022, 5, 20, 8, 30, 10), start, end, None, dt.datetime(2022, 7, 1)]
     df = spark.createDataFrame([(m, start, end) for m in marks], "mark timestamp, window_start timestamp, window_end timestamp")
     got = [r[0] for r in df.select(ops.resume_start()).collect()]
     # A mark strictly inside resumes one second later; on an edge or outside, the whole window.
-    assert got == [dt.datetime(2022, 6, 10, 20, 16, 16), start, start, start, start]
+    assert got == [dt.datetime(2022, 5, 20, 8, 30, 11), start, start, start, start]
 
 
 def _post(pid, when, likes=0):

@@ -26,17 +26,17 @@ def test_feature_table_text_round_trip(spark):
 
 def test_post_text_round_trip(spark):
     texts = ["  leading spaces", "trailing newline\n", 'quote " and, comma', "RT @x: …"]
-    rows = [Row(archive="a.json", id=str(i), text=t, created_at=dt.datetime(2017, 6, 9, 15, 44, 36)) for i, t in enumerate(texts)]
+    rows = [Row(archive="a.json", id=str(i), text=t, created_at=dt.datetime(2015, 3, 2, 10, 20, 30)) for i, t in enumerate(texts)]
     df = spark.createDataFrame(rows, "archive string, id string, text string, created_at timestamp")
     path = run_dir(spark, "io-text")
     archives.write_post_text(df, path)
     back = sorted(tuple(r) for r in archives.read_post_text(spark, path).collect())
-    assert back == sorted(("2017-06-09 15:44:36+00:00", t) for t in texts)
+    assert back == sorted(("2015-03-02 10:20:30+00:00", t) for t in texts)
 
 
 def test_archive_json_round_trip(spark):
     post = Row(
-        id="1", text="Émoji 😀 et accents", created_at=dt.datetime(2017, 6, 9, 15, 44, 36), attachments=None, author_id=5,
+        id="1", text="Émoji 😀 et accents", created_at=dt.datetime(2015, 3, 2, 10, 20, 30), attachments=None, author_id=5,
         context_annotations=None, conversation_id=None,
         entities=Row(hashtags=[Row(start=0, end=3, tag="Vote")], mentions=None, urls=None, annotations=None),
         geo=None, in_reply_to_user_id=None, lang="fr", possibly_sensitive=False,
