@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hustings.llm.tables import let
+from hustings.llm.tables import in_blocks, let
 from hustings.session import run_dir
 
 
@@ -53,7 +53,7 @@ def _spans_of(text: Column, rule: SecretRule, order: int) -> Column:
     """Spans of one rule in code points, from the lengths of the matches and of the text between them."""
     none = F.from_json(F.lit("[]"), "array<struct<start:int,kind_order:int,kind:string,end:int>>")
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    start = F.struct(F.lit(0).alias("at"), F.array(none).alias("found"))
 
     def step(acc: Column, pair: Column) -> Column:
         begin = acc["at"] + F.length(pair["gap"])
@@ -65,10 +65,17 @@ def _spans_of(text: Column, rule: SecretRule, order: int) -> Column:
         found = F.when(long_enough, F.concat(acc["found"], F.array(span))).otherwise(acc["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
+    def block_step(acc: Column, pairs: Column) -> Column:
+        begin = F.struct(acc["at"].alias("at"), none.alias("found"))
+        return let(F.aggregate(pairs, begin, step), lambda b: F.struct(
+            b["at"].alias("at"), F.concat(acc["found"], F.array(b["found"])).alias("found")
+        ))
+
     def located(m: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern, -1), F.lit(1), F.size(m))
         pairs = F.zip_with(gaps, m, lambda g, x: F.struct(g.alias("gap"), x.alias("match")))
-        return F.when(F.size(m) > 0, F.aggregate(pairs, start, step, lambda acc: acc["found"])).otherwise(none)
+        found = F.aggregate(in_blocks(pairs), start, block_step, lambda acc: F.flatten(acc["found"]))
+        return F.when(F.size(m) > 0, found).otherwise(none)
 
     return let(matches, located)
 
@@ -129,18 +136,31 @@ def redact(text: Column, spans: Column, mark: str = "[REDACTED]") -> Column:
 
     Null and span-free texts come back unchanged.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(acc: Column, span: Column) -> Column:
-        before = F.substring(text, acc["at"] + 1, F.greatest(span["start"] - acc["at"], F.lit(0)))
-        inside = (span["start"] < acc["at"]) & (acc["at"] > 0)
-        return F.struct(
-            F.greatest(acc["at"], span["end"]).alias("at"),
-            F.when(inside, acc["out"]).otherwise(F.concat(acc["out"], before, F.lit(mark))).alias("out"),
-        )
-
-    rest = lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    start = F.struct(F.lit(0).alias("at"), F.array(F.lit("")).alias("out"))
+
+    def block_step(acc: Column, block: Column) -> Column:
+        # Only this block's part of the text is searched for its spans.
+        origin = acc["at"]
+        end = F.greatest(origin, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def step(done: Column, span: Column, part: Column) -> Column:
+            before = F.substring(part, done["at"] - origin + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+            inside = (span["start"] < done["at"]) & (done["at"] > 0)
+            return F.struct(
+                F.greatest(done["at"], span["end"]).alias("at"),
+                F.when(inside, done["out"]).otherwise(F.concat(done["out"], before, F.lit(mark))).alias("out"),
+            )
+
+        begin = F.struct(origin.alias("at"), F.lit("").alias("out"))
+        cleaned = let(F.substring(text, origin + 1, end - origin), lambda part: F.aggregate(
+            block, begin, lambda done, span: step(done, span, part)
+        ))
+        return let(cleaned, lambda b: F.struct(
+            b["at"].alias("at"), F.concat(acc["out"], F.array(b["out"])).alias("out")
+        ))
+
+    rest = lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(text, acc["at"] + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(in_blocks(spans), start, block_step, rest)).otherwise(text)
 
 
 def _listed(spans: Column) -> Column:

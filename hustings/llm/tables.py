@@ -43,6 +43,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def in_blocks(items: Column, size: int = 256) -> Column:
+    """An array cut into arrays of at most ``size``.
+
+    Appending to an array or string copies it.  Results built per block and joined at the end
+    keep the time of a long text with thousands of items close to linear.
+    """
+    return let(items, lambda a: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(1)), F.lit(size)), lambda i: F.slice(a, i, F.lit(size))
+    ))
+
+
 def finite(vector: str) -> Column:
     """Whether a vector is there and holds neither null nor non-finite components."""
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))

@@ -51,3 +51,13 @@ def test_redaction_removes_overlapping_spans_once(spark):
     assert clean[3] == "é😀 [REDACTED]\" and [REDACTED], secret=abc"
     assert clean[6] == "[REDACTED]"
     assert clean[8] == "[REDACTED] " * 500
+
+
+def test_texts_with_thousands_of_secrets(spark):
+    """More findings than one block holds, in a text with characters of several lengths."""
+    ledger = run_dir(spark, "ledger-test") + "/" + uuid.uuid4().hex
+    text = "".join(f"é{i}😀 token=made{i:05d}up {'0a' * 12} " for i in range(6000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = docs.join(scan_versions(docs, ledger), "doc_id").withColumn("clean", redact(F.col("text"), F.col("spans"))).first()
+    assert [tuple(s) for s in found.spans] == plain_spans(text)
+    assert found.clean == "".join(f"é{i}😀 [REDACTED] [REDACTED] " for i in range(6000))
