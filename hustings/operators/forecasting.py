@@ -1,4 +1,4 @@
-"""Forecasts of who wins each district, and their test on past elections.
+"""Forecasts of who wins each district, their test on past elections, and what they gain from which inputs.
 
 Rows are candidacies with the model's inputs (``prepare_model_input``), their keys
 and ``code_circonscription``.
@@ -7,19 +7,26 @@ and ``code_circonscription``.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..schemas import STAT_COLUMNS
 from . import modeling as mops
 from .features import CATEGORICAL, LABEL, usable_rows
 from .forests import in_few_partitions
 
 #: What identifies and describes a candidacy beside the model's inputs.
 CANDIDACY_COLUMNS = ["id", "id_candidat", "prenom", "nom", "code_circonscription"]
-#: Settings that a back-test chooses from for each election; all are part of ``modeling.TREE_GRID``.
+#: Settings that back-tests and comparisons choose from for each model; all are part of ``modeling.TREE_GRID``.
 BACKTEST_GRID = {"max_depth": [3, 5, 10], "min_samples_split": [10], "min_samples_leaf": [2, 5], "max_features": ["sqrt"]}
 
+PROFILE_INPUTS = [*CATEGORICAL, "sortant", "dissident", "parti_vainqueur_presidentielles", "age"]
+ENGAGEMENT_INPUTS = [*STAT_COLUMNS, "compte_twitter", "xp_twitter"]
+#: What the compared models know about a candidacy.
+INPUT_SETS = {"profile": PROFILE_INPUTS, "engagement": ENGAGEMENT_INPUTS, "both": PROFILE_INPUTS + ENGAGEMENT_INPUTS}
+
 
 def model_inputs(rows: DataFrame) -> list[str]:
     """The non-categorical inputs among the columns of ``rows``."""
@@ -59,6 +66,27 @@ def pick_winners(scored: DataFrame) -> DataFrame:
     return ranked.withColumn("forecast_winner", F.coalesce(wins, F.lit(False)))
 
 
+def choose_tree(data: DataFrame, grid: dict[str, list]) -> tuple[RandomForestClassificationModel, dict, float | None]:
+    """The class-weighted tree of the best cross-validated setting in ``grid``, that setting and its score.
+
+    ``data`` is a prepared training set.  If it can't fill all folds, the first setting is taken without a score.
+    """
+    # Naming both classes lets a tree be fitted even where no row has won.
+    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0", "1"]}}
+    data = in_few_partitions(data.withMetadata("label", classes)).cache()
+    est = mops.sampled_tree(weighted=True)
+    settings = mops.grid_settings(grid)
+    maps, index = mops.tree_param_maps(est, settings)
+    setting, best, score = settings[0], index[0], None
+    if data.select("fold").distinct().count() == 5:
+        scores = mops.cross_validate(data, est, maps)
+        setting, best = mops.best_setting(settings, scores, index)
+        score = scores[best]
+    model = mops.refit(data, est, maps[best])
+    data.unpersist()
+    return model, setting, score
+
+
 def fit_on_earlier(rows: DataFrame, year: int, path: str, grid: dict[str, list] = BACKTEST_GRID) -> PipelineModel | None:
     """Encoding and class-weighted tree learnt from the usable candidacies before ``year`` alone.
 
@@ -72,18 +100,30 @@ def fit_on_earlier(rows: DataFrame, year: int, path: str, grid: dict[str, list]
     if usable.isEmpty():
         return None
     data, encoder, _ = mops.prepare_training(usable, weighted=True, stage_dir=f"{path}/training")
-    # Naming both classes lets a tree be fitted even where no row has won.
-    classes = {"ml_attr": {"type": "nominal", "name": "label", "vals": ["0", "1"]}}
-    data = in_few_partitions(data.withMetadata("label", classes)).cache()
-    est = mops.sampled_tree(weighted=True)
-    settings = mops.grid_settings(grid)
-    maps, index = mops.tree_param_maps(est, settings)
-    best = 0
-    if data.select("fold").distinct().count() == 5:
-        _, best = mops.best_setting(settings, mops.cross_validate(data, est, maps), index)
-    model = PipelineModel(stages=[encoder, mops.refit(data, est, maps[best])])
-    data.unpersist()
-    return model
+    return PipelineModel(stages=[encoder, choose_tree(data, grid)[0]])
+
+
+def compare_inputs(rows: DataFrame, path: str, grid: dict[str, list] = BACKTEST_GRID) -> DataFrame:
+    """Metrics per split of one class-weighted tree for each of ``INPUT_SETS``, all on the same rows.
+
+    ``rows`` are usable candidacies with their keys and ``split``; only training rows decide encodings, weights,
+    settings and trees.  Each model (``pipeline``) and its ``setting`` stay in ``<path>/<inputs>``.  Without
+    training rows there is no model and no result.
+    """
+    spark = rows.sparkSession
+    result = spark.createDataFrame([], "inputs string, split string, accuracy double, f1 double, precision double, recall double")
+    if rows.where("split = 'train'").isEmpty():
+        return result
+    for name, inputs in INPUT_SETS.items():
+        known = rows.select("split", "id_candidat", "annee_election", *inputs, LABEL)
+        data, encoder, _ = mops.prepare_training(known, weighted=True, stage_dir=f"{path}/{name}/training")
+        model, setting, score = choose_tree(data, grid)
+        data.unpersist()
+        PipelineModel(stages=[encoder, model]).write().overwrite().save(f"{path}/{name}/pipeline")
+        mops.record_setting(spark, f"{path}/{name}", setting, score)
+        metrics = mops.classification_metrics(mops.score_rows(model, encoder, known))
+        result = result.unionByName(metrics.select(F.lit(name).alias("inputs"), "split", "accuracy", "f1", "precision", "recall"))
+    return result
 
 
 def district_hits(picked: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs that forecast district winners and test the forecast on past elections."""
+"""Jobs that forecast district winners, test the forecast on past elections and compare its inputs."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from ..operators import features as fops
 from ..operators import forecasting as fc
 from ..session import run_dir
 from . import inputs
-from .model_jobs import best_tree_path, default_as_of, default_test_year
+from .model_jobs import best_tree_path, default_as_of, default_test_year, usable_split_rows
 
 
 def candidacy_inputs(spark: SparkSession, source: str, as_of=None) -> DataFrame:
@@ -53,3 +53,13 @@ def backtest_forecasts(spark: SparkSession, source: str, as_of=None) -> DataFram
         picked.append(fc.pick_winners(fc.win_probability(model, rows.where(F.col("annee_election") == year))))
     nothing = rows.limit(0).withColumns({"probability": F.lit(None).cast("double"), "rank": F.lit(None).cast("int"), "forecast_winner": F.lit(False)})
     return fc.district_hits(reduce(DataFrame.unionByName, picked, nothing))
+
+
+def compare_model_inputs(spark: SparkSession, source: str, output: str | None = None, as_of=None, test_year: int | None = None) -> DataFrame:
+    """Does posting help to forecast winners?  Metrics of trees that know profile, engagement or both, on training rows and ``test_year``.
+
+    The three models and their settings are kept under ``output``.
+    """
+    path = output or run_dir(spark, "compared-models")
+    usable_split_rows(spark, source, as_of, test_year).write.mode("overwrite").parquet(f"{path}/candidacies")
+    return fc.compare_inputs(spark.read.parquet(f"{path}/candidacies"), path)

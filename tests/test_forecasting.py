@@ -1,4 +1,4 @@
-"""District forecasts: picking winners, saved models, and back-tests that don't look ahead."""
+"""District forecasts: picking winners, saved models, back-tests that don't look ahead, and compared inputs."""
 
 import random
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hustings import schemas
 from hustings.operators import forecasting as fc
+from hustings.operators.features import split_by_year, usable_rows
 
 GRID = {"max_depth": [3], "min_samples_split": [10], "min_samples_leaf": [2], "max_features": ["sqrt"]}
 
@@ -82,3 +83,28 @@ def test_hits_equal_plain_count(rows):
         won = [r for r in picked.collect() if r.annee_election == year and r.code_circonscription and r.resultat_election == 1]
         sets = [{r.code_circonscription for r in won if mark(r)} for mark in (lambda r: True, lambda r: r.forecast_winner, lambda r: r.sortant)]
         assert got[year] == tuple(map(len, sets))
+
+
+def test_compared_models_know_only_their_inputs_and_training_rows(spark, rows, tmp_path):
+    split = usable_rows(split_by_year(rows.drop(*["id", "code_circonscription", "prenom", "nom"]), 2012, keep_keys=True))
+    # Here likes alone decide, and every statistic tells them.
+    likes = F.col("sum_likes_last_week")
+    split = split.withColumns({c: likes for c in schemas.STAT_COLUMNS} | {"resultat_election": (likes > 70).cast("long")}).cache()
+    got = {(r.inputs, r.split): r for r in fc.compare_inputs(split, str(tmp_path / "a"), GRID).collect()}
+    assert set(got) == {(i, s) for i in ("profile", "engagement", "both") for s in ("train", "test")}
+    assert got["engagement", "test"].f1 > got["profile", "test"].f1
+    test = split.where("split = 'test'")
+    for name in fc.INPUT_SETS:
+        model = PipelineModel.load(str(tmp_path / "a" / name / "pipeline"))
+        scored = model.transform(test).select("resultat_election", "prediction").collect()
+        right = sum(r.resultat_election == r.prediction for r in scored)
+        assert got[name, "test"].accuracy == pytest.approx(right / len(scored))
+        assert spark.read.json(str(tmp_path / "a" / name / "setting")).first().setting
+        others = [c for c in fc.INPUT_SETS["both"] if c not in fc.INPUT_SETS[name]]
+        changed = model.transform(test.withColumns({c: F.lit(None).cast(test.schema[c].dataType) for c in others}))
+        assert [r.prediction for r in changed.select("prediction").collect()] == [r.prediction for r in scored]
+    turned = split.withColumn("resultat_election", F.when(F.col("split") == "test", 1 - F.col("resultat_election")).otherwise(F.col("resultat_election")))
+    again = {(r.inputs, r.split): r for r in fc.compare_inputs(turned, str(tmp_path / "b"), GRID).collect()}
+    assert all(again[i, "train"] == got[i, "train"] for i in fc.INPUT_SETS)
+    assert all(again[i, "test"].accuracy == pytest.approx(1 - got[i, "test"].accuracy) for i in fc.INPUT_SETS)
+    assert fc.compare_inputs(test, str(tmp_path / "c"), GRID).count() == 0
