@@ -3,23 +3,21 @@
 Vectors are dealt to shards, each with a ball tree.  A query block descends a
 shard's tree with all queries whose best possible product with a ball,
 ``q . centre + |q| * radius``, still reaches their current k-th score; the more
-promising child comes first.  The k-th scores carry over from shard to shard.
+promising child comes first.  All other shards start from the k-th scores of the first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hustings.llm.tables import staged
+from hustings.llm.tables import matrix, staged
 
-#: Vectors in a shard and queries in a block; a task holds one of each.
-SHARD_ROWS = 8192
-BLOCK_QUERIES = 2048
+#: Vectors in a shard and queries in a block.  Every block meets every shard, so larger ones are copied less often.
+SHARD_ROWS = 16384
+BLOCK_QUERIES = 8192
 _LEAF = 256
 
 
@@ -34,14 +32,6 @@ def whole_vectors(vectors: DataFrame, scale: int = 64, key: str = "vec_id", vect
     return fit.select(key, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")).alias(vector))
 
 
-def _matrix(column: pd.Series, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones count as padded with zeros."""
-    out = np.zeros((len(column), width))
-    for i, v in enumerate(column):
-        out[i, : len(v)] = v
-    return out
-
-
 class BallTree:
     """A binary tree of balls over the rows of a matrix, with the rows' ids."""
 
@@ -86,6 +76,9 @@ class BallTree:
                 continue
             scores = queries[q] @ self.rows[start:stop].T
             scores[self.ids[start:stop] == own[q][:, None]] = -np.inf
+            # Most leaves have nothing for most queries, which need no further look.
+            some = scores.max(axis=1) >= kth[q]
+            q, scores = q[some], scores[some]
             top[q] = np.partition(np.concatenate([top[q], scores], axis=1), stop - start, axis=1)[:, -k:]
             kth[q] = np.maximum(kth[q], top[q].min(axis=1))
             i, j = np.nonzero((scores >= kth[q][:, None]) & (scores > -np.inf))
@@ -108,11 +101,10 @@ def _best(found: list[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]
     return q[keep], ids[keep], scores[keep]
 
 
-def _blocks(df: DataFrame, rows: int, name: str, key: str, vector: str) -> DataFrame:
-    """Deal rows into blocks of about ``rows``, each one row of packed arrays."""
+def _dealt(df: DataFrame, rows: int, name: str, key: str, vector: str) -> tuple[DataFrame, int]:
+    """(id, v, ``name``): rows dealt to parts of about ``rows``, and the number of parts."""
     count = max(1, -(-df.count() // rows))
-    dealt = df.withColumn(name, F.pmod(F.xxhash64(key), F.lit(count)))
-    return dealt.groupBy(name).agg(F.collect_list(F.struct(F.col(key).alias("id"), F.col(vector).alias("v"))).alias(f"{name}_rows"))
+    return df.select(F.col(key).alias("id"), F.col(vector).alias("v"), F.pmod(F.xxhash64(key), F.lit(count)).alias(name)), count
 
 
 def top_inner_products(
@@ -126,40 +118,31 @@ def top_inner_products(
     vectors = staged(vectors.dropDuplicates([key]), "vectors")
     queries = staged(queries.dropDuplicates([key]), "queries")
     width = max(vectors.agg(F.max(F.size(vector))).first()[0] or 0, queries.agg(F.max(F.size(vector))).first()[0] or 0)
-    shards = staged(_blocks(vectors, SHARD_ROWS, "shard", key, vector), "shards")
-    blocks = staged(_blocks(queries, BLOCK_QUERIES, "block", key, vector), "query-blocks")
-    columns = "block long, query_id long, vec_id long, score double"
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kth: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, asked, given, floors in zip(
-                batch["block"], batch["block_rows"], batch["shard_rows"], batch["floors"], strict=True
-            ):
-                ids = np.array([r["id"] for r in asked], np.int64)
-                rows = _matrix([r["v"] for r in asked], width)
-                if block not in kth:
-                    known = {r["query_id"]: r["floor"] for r in (floors if floors is not None else ())}
-                    kth[block] = np.array([known.get(i, -np.inf) for i in ids])
-                tree = BallTree(np.array([r["id"] for r in given], np.int64), _matrix([r["v"] for r in given], width))
-                q, found, scores = tree.search(rows, ids, kth[block], k)
-                yield pd.DataFrame({"block": block, "query_id": ids[q], "vec_id": found, "score": scores})
-
-    none = F.lit(None).cast("array<struct<query_id:long,floor:double>>")
+    given, shards = _dealt(vectors, SHARD_ROWS, "shard", key, vector)
+    asked, blocks = _dealt(queries, BLOCK_QUERIES, "block", key, vector)
+    rows_of = lambda table: (table["id"].to_numpy(), matrix(table["v"].combine_chunks(), width, "float64"))
+
+    def search(asked: pa.Table, given: pa.Table) -> pa.Table:
+        ids, found, scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        if len(asked) and len(given):
+            own, rows = rows_of(asked)
+            q, found, scores = BallTree(*rows_of(given)).search(rows, own, asked["floor"].to_numpy().copy(), k)
+            ids = own[q]
+        return pa.table({"query_id": ids, "vec_id": found, "score": scores})
+
+    def met(asked: DataFrame, first: int, stop: int) -> DataFrame:
+        """What every block finds in the shards from ``first`` to before ``stop``; a task holds one of each."""
+        every = lambda start, end: F.explode(F.sequence(F.lit(start).cast("long"), F.lit(end - 1).cast("long")))
+        left = asked.withColumn("shard", every(first, stop)).groupBy("block", "shard")
+        right = given.where(F.col("shard").between(first, stop - 1)).withColumn("block", every(0, blocks)).groupBy("block", "shard")
+        return left.cogroup(right).applyInArrow(search, "query_id long, vec_id long, score double")
+
     # One shard gives every query a first k-th score, from which all other shards start.
-    seed = blocks.withColumn("shard", F.lit(0)).join(F.broadcast(shards.where("shard = 0")), "shard")
-    seeded = staged(seed.withColumn("floors", none).repartition("block").mapInPandas(search, columns), "seed-scores")
-    floors = seeded.groupBy("block", "query_id").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") == k
-    ).groupBy("block").agg(F.collect_list(F.struct("query_id", "floor")).alias("floors"))
-    last = shards.agg(F.max("shard")).first()[0] or 0
-    others = F.array(*[F.lit(n) for n in range(1, last + 1)]).cast("array<long>")
-    pairs = (
-        blocks.join(floors, "block", "left")
-        .withColumn("shard", F.explode(others))
-        .join(shards, "shard").repartition("block", "shard")
-    )
-    found = seeded.union(pairs.mapInPandas(search, columns))
+    none = F.lit(float("-inf"))
+    found = staged(met(asked.withColumn("floor", none), 0, 1), "seed-scores")
+    if shards > 1:
+        floors = found.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count(F.lit(1)) == k, F.min("score")).alias("floor"))
+        found = found.union(met(asked.join(floors, "id", "left").withColumn("floor", F.coalesce("floor", none)), 1, shards))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k).select(
         "query_id", "rank", F.col("vec_id").alias(key), F.col("score").cast("long").alias("score")

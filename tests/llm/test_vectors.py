@@ -25,3 +25,14 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark, monkeypatch):
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got} == want and len(got) == len(want)
     assert top_inner_products(whole.limit(0), whole.limit(0)).count() == 0
     assert top_inner_products(whole.limit(3), whole.limit(3)).count() <= 6
+
+
+def test_no_row_carries_a_whole_block(spark, monkeypatch):
+    """Blocks meet shards vector by vector; rows that hold thousands of vectors outgrow memory."""
+    monkeypatch.setattr(vectors, "SHARD_ROWS", 20)
+    kept, staged = [], vectors.staged
+    monkeypatch.setattr(vectors, "staged", lambda df, name: kept.append(df.dtypes) or staged(df, name))
+    df = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double")).alias("embedding"))
+    got = top_inner_products(df.where("vec_id = 3"), df, 2).collect()
+    assert [(r.rank, r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank)] == [(1, 59, 177), (2, 58, 174)]
+    assert kept and all(kind in ("bigint", "double", "array<double>") for table in kept for _, kind in table)
