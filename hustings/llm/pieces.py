@@ -37,6 +37,8 @@ if TYPE_CHECKING:
 _MARK = "\u2581"
 #: Words remembered per Python worker, and as many older ones; when full, those not met lately are forgotten.
 _REMEMBERED = 40_000
+#: Lattice steps remembered per Python worker.
+_STEPS = 50_000
 
 
 class PieceModel:
@@ -197,6 +199,8 @@ class UnigramModel(PieceModel):
         ends = [(len(p), self.pieces[p][1], (self.pieces[p][0],)) for p in found]
         if char not in self.pieces:
             ends.append((1, self.unknown_score, self.spelled(char)))
+        if len(self.steps) >= _STEPS:
+            self.steps.clear()
         self.steps[seen] = left, ends
         return left, ends
 
@@ -380,12 +384,12 @@ def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", name: str
     return encoded.withColumn(name, of(F.col(ids)))
 
 
-def document_segmentations(spark: SparkSession, source: str, model_path: str | None = None, counted: bool = False) -> DataFrame:
+def document_segmentations(spark: SparkSession, source: str, model_path: str | None = None, counted: bool = True) -> DataFrame:
     """Score, size and checksums of every document's segmentations in the source folder.
 
-    Ranks 1 and 2 are the two best by the model's own scores.  With ``counted`` they are the two most
-    probable by the pieces' frequency in all documents, and rank 0 is the model's own encoding; this search
-    of the whole lattice takes about three times as long and much memory.
+    Ranks 1 and 2 are the two most probable by the pieces' frequency in all documents, found by a search of the
+    whole lattice, and rank 0 is the model's own encoding.  Without ``counted`` there are only ranks 1 and 2, the two
+    best by the model's own scores, which takes about a third of the time.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source}/documents.parquet")

@@ -134,3 +134,17 @@ def test_given_documents_decode_to_themselves(spark, counted):
     # All segmentations of a document stand for one text.
     assert len({r.doc_id for r in got}) == len({(r.doc_id, r.text_crc32) for r in got})
     assert {r["rank"] for r in got} == ({0, 1, 2} if counted else {1, 2})
+
+
+def test_documents_are_searched_by_probability(spark, tmp_path):
+    """The two segmentations of highest probability, beside the model's own encoding."""
+    texts = ["the government of the people", "a b", "unhappily"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r.doc_id, r["rank"]): r for r in document_segmentations(spark, str(tmp_path), PATH).collect()}
+    scores = piece_scores(docs, PATH)
+    model = load_model(PATH, 2, scores)
+    for doc, text in enumerate(texts):
+        want = every_segmentation(model, model.model.normalize(text))[:2]
+        assert [got[doc, i].score for i in (1, 2)] == pytest.approx([s for s, _ in want])
+        assert got[doc, 0].n_pieces == len(model.model.encode(text))
