@@ -10,24 +10,31 @@ least.
 
 A unigram model's scores are log-probabilities, and the best segmentations have
 the highest sums.  Any model can be searched in this way with log-probabilities that
-were counted over encoded texts (``piece_scores``).  A forward Viterbi pass over the piece lattice gives the best score up to every
-position.  These scores are exact estimates for an A* search from the end back to
-the start, which therefore completes segmentations in order of their scores.
-Pieces hold a word mark only at their start, so a text is searched word by word
-and the N best of the whole follow from those of the words.
+were counted over encoded texts (``piece_scores``).  A forward Viterbi pass over the
+piece lattice gives the best score up to every position.  These scores are exact
+estimates for an A* search from the end back to the start, which therefore completes
+segmentations in order of their scores.  Pieces hold a word mark only at their start,
+so a text is searched word by word and the N best of the whole follow from those of
+the words.  For most words only the best segmentation and the distance of the second
+are needed, which a Viterbi pass over many words at once gives.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, pairwise, repeat
 from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,9 +43,33 @@ if TYPE_CHECKING:
 
 _MARK = "\u2581"
 #: Words remembered per Python worker, and as many older ones; when full, those not met lately are forgotten.
-_REMEMBERED = 40_000
+_REMEMBERED = 30_000
 #: Lattice steps remembered per Python worker.
-_STEPS = 50_000
+_STEPS = 5_000
+#: Longer words are searched one by one, others by up to so many at once.
+_LONG, _ALIKE = 40, 2_000
+#: Characters of text that are encoded together.
+_TOGETHER = 1 << 18
+#: Rows per batch that Spark sends to Python.
+_BATCH_ROWS = 1_000
+
+
+def _piece_texts(model: SentencePieceProcessor) -> list[bytes]:
+    """What every id stands for; nothing for control and unused pieces."""
+
+    def of(i: int) -> bytes:
+        if model.is_unknown(i):
+            return " \u2047 ".encode()
+        if model.is_control(i) or model.is_unused(i):
+            return b""
+        name = model.id_to_piece(i)
+        return bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace(_MARK, " ").encode()
+
+    return [of(i) for i in range(model.get_piece_size())]
+
+
+def _joined(texts: list[bytes], ids: bytes) -> str:
+    return b"".join(map(texts.__getitem__, array("I", ids))).decode("utf-8", "replace").removeprefix(" ")
 
 
 class PieceModel:
@@ -55,8 +86,7 @@ class PieceModel:
         #: All pairs of characters inside pieces.
         self.neighbours = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
         self.unknown = model.unk_id()
-        text = {i: p.replace(_MARK, " ").encode() for p, (i, _) in self.pieces.items()}
-        self.text = text | {i: bytes([b]) for b, i in self.bytes.items()} | {self.unknown: " \u2047 ".encode()}
+        self.text = _piece_texts(model)
 
     def spelled(self, char: str) -> tuple[int, ...]:
         """The ids of a character without a piece."""
@@ -66,10 +96,14 @@ class PieceModel:
         """The n best (score, ids) of a text; ids are little-endian unsigned 32-bit numbers."""
         raise NotImplementedError
 
+    def ranked(self, texts: list[str]) -> Iterator[list[tuple[int, float, bytes]]]:
+        """The (rank, score, ids) of every text, ranks from 1."""
+        for text in texts:
+            yield [(rank, *way) for rank, way in enumerate(self.encode(text), 1)]
+
     def decode(self, ids: bytes) -> str:
         """The text of encoded ids, without the blank that encoding puts in front."""
-        text = self.text
-        return b"".join([text.get(i, b"") for i in array("I", ids)]).decode("utf-8", "replace").removeprefix(" ")
+        return _joined(self.text, ids)
 
 
 class MergeModel(PieceModel):
@@ -168,6 +202,36 @@ class MergeModel(PieceModel):
         return out
 
 
+def _independent_parts(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Finds the parts of a normalized text that no piece can cross, mostly words."""
+    if any(_MARK in p.lstrip(_MARK) for p in pieces):
+        return re.compile("(?s).+")
+    if any("\n" in p for p in pieces):
+        return re.compile(f"{_MARK}*[^{_MARK}]+|{_MARK}+")
+    return re.compile(f"\n|{_MARK}+[^{_MARK}\n]*|[^{_MARK}\n]+")
+
+
+class OwnParts:
+    """A model's own encoding of independent parts, which together are that of the text."""
+
+    def __init__(self, model: SentencePieceProcessor, parts: re.Pattern[str] | None = None):
+        from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+
+        names = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not model.is_control(i) and not model.is_unknown(i)]
+        self.parts = parts or _independent_parts(names)
+        # Parts are normalized already, marks included.
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        plain = proto.normalizer_spec
+        plain.precompiled_charsmap = b""
+        plain.add_dummy_prefix = plain.remove_extra_whitespaces = plain.escape_whitespaces = False
+        self.model = SentencePieceProcessor(model_proto=proto.SerializeToString())
+
+    def encode(self, parts: list[str]) -> list[bytes]:
+        found = self.model.encode(parts, num_threads=1) if parts else []
+        ids = array("I", chain.from_iterable(found)).tobytes()
+        return [ids[a:b] for a, b in pairwise(accumulate([4 * len(f) for f in found], initial=0))]
+
+
 class UnigramModel(PieceModel):
     """Segmentations by the sum of their pieces' log-probabilities."""
 
@@ -178,13 +242,17 @@ class UnigramModel(PieceModel):
         self.steps: dict[str, tuple[str, list[tuple[int, float, tuple[int, ...]]]]] = {}
         #: As the library scores a character without a piece.
         self.unknown_score = min(score for _, score in self.pieces.values()) - 10
-        whole = any(_MARK in p.lstrip(_MARK) for p in self.pieces)
-        line = any("\n" in p for p in self.pieces)
-        # Where no piece can cross, the lattice falls into independent parts.
-        self.parts = re.compile("(?s).+" if whole else f"{_MARK}*[^{_MARK}]+|{_MARK}+" if line
-                                else f"\n|{_MARK}+[^{_MARK}\n]*|[^{_MARK}\n]+")
-        self.known: dict[str, tuple[float, bytes, float]] = {}
+        self.parts = _independent_parts(self.pieces)
+        #: Parts met lately: score and ids of the best segmentation, how much the second scores less, and the model's own ids.
+        self.known: dict[str, tuple[float, bytes, float, bytes]] = {}
         self.older = self.known
+        #: With given scores, the model's own encoding comes first, put together from those of the parts.
+        self.scores, self.own = scores, OwnParts(model, self.parts) if scores is not None else None
+        # The beginnings of pieces as a tree: a node and the next character lead to a node, the root being 0.
+        nodes = {start: i for i, start in enumerate(sorted(self.starts, key=len))}
+        self.edges = pd.Index(np.array([-1, *(nodes[p[:-1]] << 21 | ord(p[-1]) for p in nodes if p)], np.int64))
+        self.node_piece = np.array([self.pieces.get(p, (-1,))[0] for p in nodes], np.int64)
+        self.node_score = np.array([self.pieces.get(p, (0, -np.inf))[1] for p in nodes])
 
     def step(self, seen: str) -> tuple[str, list[tuple[int, float, tuple[int, ...]]]]:
         """The longest end of ``seen`` that starts a piece, and the (length, score, ids) of pieces that end here.
@@ -230,6 +298,104 @@ class UnigramModel(PieceModel):
                 del held[: len(found) - self.n]
         return found
 
+    def search_alike(self, texts: list[str]) -> Iterator[tuple[str, tuple[float, bytes, float]]]:
+        """Score and ids of the best segmentation, and how much the second scores less, for many short texts at once.
+
+        Scores of the two best segmentations are carried from the end to the start.  Left out are
+        texts with characters that have no piece, and with two equally good segmentations.
+        """
+        size, n = max(map(len, texts)), len(texts)
+        chars = np.array([text.rjust(size, "\0") for text in texts], f"U{size}").view(np.uint32).reshape(n, size).T.astype(np.int64)
+        # arcs[i][start] is the score of the piece of i + 1 characters from start on.
+        arcs, pieces = [], []
+        at, node = np.arange(size * n), np.zeros(size * n, np.int64)
+        flat = chars.ravel()
+        while at.size:
+            node = self.edges.get_indexer(node << 21 | flat[at + len(arcs) * n])
+            live = node > 0
+            at, node = at[live], node[live]
+            score, piece = np.full(size * n, -np.inf), np.zeros(size * n, np.int64)
+            score[at], piece[at] = self.node_score[node], self.node_piece[node]
+            arcs.append(score.reshape(size, n))
+            pieces.append(piece)
+            further = at < (size - len(arcs)) * n
+            at, node = at[further], node[further]
+        best, second = np.full((2, size + 1, n), -np.inf)
+        best[size] = 0
+        length = np.ones((size, n), np.int64)
+        for start in range(size - 1, -1, -1):
+            top, low = best[start], second[start]
+            for i in range(min(len(arcs), size - start)):
+                score = arcs[i][start]
+                reached = score + best[start + i + 1]
+                np.maximum(low, score + second[start + i + 1], out=low)
+                np.maximum(low, np.minimum(top, reached), out=low)
+                length[start][reached > top] = i + 1
+                np.maximum(top, reached, out=top)
+        first, each = size - np.fromiter(map(len, texts), np.int64, n), np.arange(n)
+        scores = best[first, each]
+        with np.errstate(invalid="ignore"):
+            loss = scores - second[first, each]
+        sure = np.flatnonzero(np.isfinite(scores) & (loss > 1e-6))
+        ids, place = np.full((len(sure), size), -1, np.int64), first[sure]
+        pieces = np.stack(pieces)
+        for i in range(size):
+            open_ = np.flatnonzero(place < size)
+            cell = place[open_] * n + sure[open_]
+            step = length.ravel()[cell]
+            ids[open_, i] = pieces[step - 1, cell]
+            place[open_] += step
+        found = ids[ids >= 0].astype(np.uint32).tobytes()
+        cuts = pairwise([0, *(4 * (ids >= 0).sum(axis=1).cumsum()).tolist()])
+        for i, score, less, (a, b) in zip(sure.tolist(), scores[sure].tolist(), loss[sure].tolist(), cuts, strict=True):
+            yield texts[i], (score, found[a:b], less)
+
+    def learn(self, parts: Iterable[str]) -> None:
+        """Put all of these parts among the known ones."""
+        if len(self.known) > _REMEMBERED:
+            self.older, self.known = self.known, {}
+            self.steps.clear()
+        known, older, neighbours = self.known, self.older, self.neighbours
+        stems, longer = {}, []
+        for text in dict.fromkeys(parts):
+            if text in known:
+                continue
+            if text in older:
+                known[text] = older[text]
+            elif len(text) < 2 or text[-2:] in neighbours:
+                stems[text] = None
+            else:
+                # What follows a stem, such as punctuation, is put on.
+                end = self._stem(text)
+                longer.append((text, end))
+                stems |= dict.fromkeys((text[:end], *text[end:]))
+        new, alike, found = [text for text in stems if text not in known], {}, {}
+        for text in new:
+            if len(text) <= _LONG:
+                alike.setdefault((len(text) + 3) // 4, []).append(text)
+        for texts in alike.values():
+            for at in range(0, len(texts), _ALIKE):
+                found.update(self.search_alike(texts[at : at + _ALIKE]))
+        for text, own in zip(new, self.own.encode(new) if self.own else repeat(b"")):
+            if (best := found.get(text)) is None:
+                ways = self.search(text)
+                best = *ways[0], ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf")
+            known[text] = *best, own
+        for text, end in longer:
+            scores, ids, losses, own = zip(*[known[t] for t in (text[:end], *text[end:])])
+            known[text] = sum(scores), b"".join(ids), min(losses), b"".join(own)
+
+    def ranked(self, texts: list[str]) -> Iterator[list[tuple[int, float, bytes]]]:
+        """As for any model; with given scores, rank 0 is the model's own encoding."""
+        cut = [self.parts.findall(self.model.normalize(text)) for text in texts]
+        self.learn(chain.from_iterable(cut))
+        for parts in cut:
+            found = [(rank, *way) for rank, way in enumerate(self._n_best(parts), 1)]
+            if self.own:
+                ids = b"".join([self.known[p][3] for p in parts])
+                found.insert(0, (0, float(self.scores[np.frombuffer(ids, np.uint32)].sum()), ids))
+            yield found
+
     def _stem(self, text: str) -> int:
         """Where the last characters begin that no piece joins with the one before."""
         end = len(text)
@@ -237,22 +403,8 @@ class UnigramModel(PieceModel):
             end -= 1
         return end
 
-    def part(self, text: str) -> tuple[float, bytes, float]:
-        """Score and ids of a part's best segmentation, and how much the second scores less.
-
-        Stems are remembered; what follows them, such as punctuation, is put on.
-        """
-        if (end := self._stem(text)) < len(text):
-            scores, ids, losses = zip(*map(self.part, (text[:end], *text[end:])))
-            return sum(scores), b"".join(ids), min(losses)
-        if (known := self.known.get(text) or self.older.get(text)) is None:
-            found = self.search(text)
-            known = *found[0], found[0][0] - found[1][0] if len(found) > 1 else float("inf")
-        self.known[text] = known
-        return known
-
     def ways(self, text: str) -> list[tuple[float, bytes]]:
-        """The n best (score, ids) of a part; the first is that of ``part``."""
+        """The n best (score, ids) of a part; the first is the known one."""
         end = self._stem(text)
         found = self.search(text[:end])
         for char in text[end:]:
@@ -266,11 +418,11 @@ class UnigramModel(PieceModel):
 
     def encode(self, text: str) -> list[tuple[float, bytes]]:
         parts = self.parts.findall(self.model.normalize(text))
-        if len(self.known) > _REMEMBERED:
-            self.older, self.known = self.known, {}
-            self.steps.clear()
-        known = self.known
-        found = [known.get(p) or self.part(p) for p in parts]
+        self.learn(parts)
+        return self._n_best(parts)
+
+    def _n_best(self, parts: list[str]) -> list[tuple[float, bytes]]:
+        found = [self.known[p] for p in parts]
         ids, total, losses = [f[1] for f in found], sum([f[0] for f in found]), [f[2] for f in found]
         # An N-best segmentation departs from the best one only where that costs least.
         ways: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
@@ -308,6 +460,18 @@ def load_model(path: str, n: int = 1, scores: np.ndarray | None = None) -> Piece
     return UnigramModel(model, n)
 
 
+@functools.lru_cache(maxsize=4)
+def _library(path: str) -> SentencePieceProcessor:
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
+@functools.lru_cache(maxsize=4)
+def _texts(path: str) -> list[bytes]:
+    return _piece_texts(_library(path))
+
+
 _MODELS: dict[tuple[str, int, bytes], PieceModel] = {}
 
 
@@ -324,18 +488,29 @@ def piece_scores(docs: DataFrame, model_path: str, text: str = "text") -> np.nda
     Every piece counts once more than found, so that unused ones keep a probability.  Only one count
     per piece of the vocabulary reaches the driver.
     """
-    size = _model(model_path).model.get_piece_size()
+    size = _library(model_path).get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, found = _library(model_path), np.zeros(size, np.int64)
+        own, parts = OwnParts(model), Counter()
+
+        def add() -> None:
+            ids = own.encode(list(parts))
+            times = np.repeat(np.fromiter(parts.values(), np.int64, len(parts)), [len(x) // 4 for x in ids])
+            np.add.at(found, np.frombuffer(b"".join(ids), np.uint32), times)
+            parts.clear()
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, found = _model(model_path).model, np.zeros(size, np.int64)
         for batch in batches:
-            for content in batch[text]:
-                found += np.bincount(np.array(model.encode(content or ""), np.int64), minlength=size)
+            for content in batch.column(0):
+                parts.update(own.parts.findall(model.normalize(content.as_py() or "")))
+                if len(parts) > _REMEMBERED:
+                    add()
+        add()
         used = np.flatnonzero(found)
-        yield pd.DataFrame({"piece": used, "n": found[used]})
+        yield pa.RecordBatch.from_pydict({"piece": used, "n": found[used]})
 
     counts = np.ones(size)
-    for piece, n in docs.select(text).mapInPandas(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+    for piece, n in docs.select(text).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
         counts[piece] += n
     return np.log(counts / counts.sum())
 
@@ -351,35 +526,30 @@ def encode_n_best(
     """
     kind = docs.schema[key].dataType.simpleString()
 
-    def ranked(model: PieceModel, content: str) -> Iterator[tuple[int, tuple[float, bytes]]]:
-        if scores is not None:
-            own = np.array(model.model.encode(content), np.uint32)
-            yield 0, (float(scores[own].sum()), own.tobytes())
-        yield from enumerate(model.encode(content), 1)
-
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(model_path, n, scores)
         for batch in batches:
-            # A few documents at a time: ids take more room than texts.
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
-                rows = [
-                    (doc, rank, score, ids)
-                    for doc, content in zip(part[key], part[text], strict=True)
-                    for rank, (score, ids) in ranked(model, content or "")
-                ]
-                yield pd.DataFrame(rows, columns=[key, "rank", "score", "ids"])
+            # A few documents at a time: ids take more room than texts, and Python's strings more than Arrow's.
+            ends = np.cumsum(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // _TOGETHER
+            for at, end in pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1).tolist(), len(batch)]):
+                part = batch.slice(at, end - at)
+                found = list(model.ranked([content or "" for content in part.column(1).to_pylist()]))
+                rank, score, ids = zip(*chain.from_iterable(found)) if found else ((), (), ())
+                yield pa.RecordBatch.from_arrays([
+                    part.column(0).take(pa.array(np.repeat(np.arange(len(part)), np.array([len(ways) for ways in found], np.int64)))),
+                    pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.array(ids, pa.binary()),
+                ], [key, "rank", "score", "ids"])
 
-    return docs.select(key, text).mapInPandas(encode, f"`{key}` {kind}, rank int, score double, ids binary")
+    return docs.select(key, text).mapInArrow(encode, f"`{key}` {kind}, rank int, score double, ids binary")
 
 
 def decode_ids(encoded: DataFrame, model_path: str, ids: str = "ids", name: str = "text") -> DataFrame:
     """Add the text that ``ids`` stand for; null stays null."""
 
-    @F.pandas_udf("string")
-    def of(column: pd.Series) -> pd.Series:
-        model = _model(model_path)
-        return column.map(lambda x: None if x is None else model.decode(x), na_action=None)
+    @F.arrow_udf("string")
+    def of(column: pa.Array) -> pa.Array:
+        texts = _texts(model_path)
+        return pa.array((_joined(texts, x.as_py()) if x.is_valid else None for x in column), pa.string(), size=len(column))
 
     return encoded.withColumn(name, of(F.col(ids)))
 
@@ -393,6 +563,9 @@ def document_segmentations(spark: SparkSession, source: str, model_path: str | N
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     docs = spark.read.parquet(f"{source}/documents.parquet")
+    # Texts and ids are long, and several batches of them are held per task.
+    if not 0 < int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= _BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", _BATCH_ROWS)
     encoded = encode_n_best(docs, path, scores=piece_scores(docs, path) if counted else None)
     return decode_ids(encoded, path).select(
         "doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),

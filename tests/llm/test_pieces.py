@@ -148,3 +148,22 @@ def test_documents_are_searched_by_probability(spark, tmp_path):
         want = every_segmentation(model, model.model.normalize(text))[:2]
         assert [got[doc, i].score for i in (1, 2)] == pytest.approx([s for s, _ in want])
         assert got[doc, 0].n_pieces == len(model.model.encode(text))
+
+
+def test_many_words_at_once_are_found_as_one_by_one(spark):
+    """Made-up words: repeated syllables give equally good segmentations, others have characters without a piece."""
+    rng = random.Random(7)
+    word = lambda: "".join(rng.choices(["ha", "th", "e", "ing", "é", "st", "\U0001f600", "ab"], k=rng.randint(1, 12)))
+    texts = [" ".join(word() + rng.choice(["", ".", ",\n", "!?"]) for _ in range(60)) for _ in range(40)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = piece_scores(docs, PATH)
+    model = load_model(PATH, 2, scores)
+    words = list({"▁" + word() for _ in range(500)})
+    found = dict(model.search_alike(words))
+    assert len(found) > 100
+    for text, (score, ids, loss) in found.items():
+        best, *others = model.search(text)
+        assert (score, ids) == best and loss == pytest.approx(best[0] - others[0][0] if others else float("inf"))
+    for text, ways in zip(texts, model.ranked(texts), strict=True):
+        assert array("I", ways[0][2]).tolist() == model.model.encode(text)
+        assert [way[1:] for way in ways[1:]] == model.encode(text)
