@@ -2,6 +2,7 @@
 
 import datetime as dt
 import itertools
+import re
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hustings.functions.names import bare_name, names_agree, near_spellings
 from hustings.operators import activity as act
-from hustings.operators.people import recognise_returning_candidates, smallest_reachable
+from hustings.operators.people import match_candidacies, recognise_returning_candidates, smallest_reachable
 from hustings.plans import activity_jobs as aj
 from hustings.plans import stream_jobs as sj
 from hustings.plans import inputs
@@ -130,3 +131,19 @@ def test_plan_is_current_after_every_batch_and_a_restart(spark, tmp_path):
     assert len(seen) == 3 and plans[0] != plans[2]
     marks = spark.read.parquet(f"{state}/marks").groupBy("v", "id_twitter", "year").count()
     assert marks.where("count > 1").count() == 0
+
+
+def test_spellings_of_names_meet_as_numbers(spark):
+    """A name has many spellings, so no other column may be repeated for each of them.  The people are made up."""
+    candidates = spark.createDataFrame([(1, "Léa", "Martin", None)], "id long, prenom string, nom string, date_naissance string")
+    candidacies = spark.createDataFrame(
+        [(5, 1, 2022, "0101", True)], "id long, id_candidat long, annee_election int, code_circonscription string, resultat_election boolean"
+    )
+    official = spark.createDataFrame(
+        [(7, 2022, "0101", "Lea", "Martn", None, 10), (8, 2022, "0102", "Lea", "Martin", None, 10)],
+        "id long, annee int, code_circonscription string, prenom string, nom string, date_naissance string, voix int",
+    )
+    report, pairs = match_candidacies(candidates, candidacies, official)
+    assert [(r.official_id, r.status) for r in report.collect()] == [(7, "agrees")]
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join Inner, \(spelling#\d+L = spelling#\d+L\)", plan)
