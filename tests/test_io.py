@@ -51,3 +51,42 @@ def test_archive_json_round_trip(spark):
     assert back.count() == 2
     r = back.first()
     assert r["text"] == post["text"] and r["entities"]["hashtags"][0]["tag"] == "Vote"
+
+
+def _posts(spark, archives_):
+    """Posts of many small archives, several of each, dealt over four partitions."""
+    return spark.range(0, 6 * archives_, numPartitions=4).selectExpr(
+        "CAST(id AS STRING) AS id", "array_join(transform(sequence(1, 20), i -> sha2(concat(id, '-', i), 256)), ' ') AS text",
+        "TIMESTAMP '2015-03-02 10:20:30' AS created_at",
+        "2017 AS year", f"id % {archives_} AS id_twitter",
+    )
+
+
+def test_small_archives_get_one_file_each(spark):
+    """Also where the rows of all archives together are far more than one task should write."""
+    name, path = "spark.sql.adaptive.advisoryPartitionSizeInBytes", run_dir(spark, "io-files")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10k")
+    try:
+        archives.write_post_archives(_posts(spark, 60), path)
+    finally:
+        spark.conf.set(name, before)
+    back = archives.read_written_archives(spark, path)
+    assert back.count() == 360 and len(back.inputFiles()) == 60
+
+
+def test_many_archives_are_listed_by_few_tasks(spark):
+    names = ["spark.sql.sources.parallelPartitionDiscovery." + n for n in ("threshold", "parallelism")]
+    before, path, sc = [spark.conf.get(n) for n in names], run_dir(spark, "io-listing"), spark.sparkContext
+    archives.write_post_archives(_posts(spark, 60), path)
+    spark.conf.set(names[0], "2")
+    sc.setJobGroup("listing", "Open the archives")
+    try:
+        archives.read_written_archives(spark, path)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set(names[0], before[0])
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(j).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * sc.defaultParallelism
+    assert [spark.conf.get(n) for n in names] == before
