@@ -201,3 +201,23 @@ def test_refresh_writes_tables_and_key_report(spark):
     tweets = spark.read.parquet(f"{target}/tweets")
     assert "publication_year" in tweets.columns
     assert tweets.count() == tweets.select("tweet_id").distinct().count()
+
+
+def test_small_archives_of_the_store_get_one_file_each(spark, tmp_path):
+    """Also where the rows of all archives together are far more than one task should write."""
+    from hustings.plans import collection_jobs as cj
+
+    rows = spark.range(0, 360, numPartitions=4).selectExpr(
+        "id % 60 AS id_twitter", "2017 AS year", "id AS tweet_id", "TIMESTAMP '2017-03-02 10:20:30' AS created_at",
+        "array_join(transform(sequence(1, 20), i -> sha2(concat(id, '-', i), 256)), ' ') AS text",
+        "1 AS like_count", "1 AS retweet_count", "1 AS reply_count", "1 AS quote_count", "'stored' AS origin",
+    )
+    name, path = "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(tmp_path / "store")
+    before = spark.conf.get(name)
+    spark.conf.set(name, "10k")
+    try:
+        cj.write_archive_store(rows, path)
+    finally:
+        spark.conf.set(name, before)
+    store = cj.read_archive_store(spark, path)
+    assert store.count() == 360 and len(store.inputFiles()) == 60
